@@ -1,0 +1,21 @@
+"""Size-checked broadcast.
+
+Catalogues and per-server tables are small in practice, but nothing guarantees it. A side is
+broadcast only after counting at most ``max_rows + 1`` of its rows; a larger side is returned
+unchanged so the planner falls back to a shuffle join (which adaptive execution may still turn
+into a broadcast from measured sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` itself."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
