@@ -7,15 +7,17 @@ dataset per feed, and returns a lazy DataFrame. ``LandedFleet`` builds the share
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import collection as C
+from fleetpulse.operators import activity as V
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.operators import rollups as A
+from fleetpulse.operators import retention as M
 from fleetpulse.operators import series as D
 from fleetpulse.schemas import RUN_FEEDS
 from fleetpulse.sources.feeds import read_feed, read_samples as _read_samples
@@ -33,6 +35,7 @@ class LandedFleet:
         self.spark = spark
         self.location = location
         self.as_of = as_of
+        self._intervals: DataFrame | None = None
 
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.location, name)
@@ -49,8 +52,15 @@ class LandedFleet:
         return C.snapshot_header(*[self.feed(f) for f in RUN_FEEDS])
 
     def intervals(self) -> DataFrame:
+        if self._intervals is not None:
+            return self._intervals
         return I.snapshot_intervals(self.run_rows(), self.as_of)
 
+    def share_intervals(self) -> None:
+        """Compute the intervals once, checkpointed, for every report built after this."""
+        if self._intervals is None:
+            self._intervals = I.snapshot_intervals(self.run_rows(), self.as_of).checkpoint()
+
     # histories
     def counter_history(self) -> DataFrame:
         return C.counter_history(self.feed("counter_samples"), self.feed("ring_samples"), self.feed("counter_rules"))
@@ -259,3 +269,30 @@ PAIR_SECOND = "User Connections"
 
 def counter_pair(spark: SparkSession, location: str) -> DataFrame:
     return D.counter_pair(counter_rollup(spark, location), PAIR_FIRST, PAIR_SECOND)
+
+
+# --- retention and integrity ------------------------------------------------------------------
+
+
+def expired_snapshots(spark: SparkSession, location: str, as_of: str = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+    return M.expired_snapshots(_fleet(spark, location).runs(), as_of, days)
+
+
+def key_violations(spark: SparkSession, location: str) -> DataFrame:
+    return M.key_violations(read_feed(spark, location, "counter_samples"), read_feed(spark, location, "request_samples"))
+
+
+# --- activity ---------------------------------------------------------------------------------
+
+
+def active_requests(spark: SparkSession, location: str) -> DataFrame:
+    f = _fleet(spark, location)
+    return V.active_requests(f.feed("session_samples"), f.feed("request_samples"), f.feed("db_files"), f.feed("server_properties"))
+
+
+def request_statement_text(spark: SparkSession, location: str) -> DataFrame:
+    return V.request_statement_text(read_feed(spark, location, "request_samples"))
+
+
+def long_or_blocking_sessions(spark: SparkSession, location: str) -> DataFrame:
+    return V.long_or_blocking_sessions(read_feed(spark, location, "request_samples"))
