@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 BUCKET_ORIGIN = _dt.datetime(1900, 1, 1)
 
 
+def _ntz_literal(value: _dt.datetime) -> Column:
+    # From text, so no session time zone is involved.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _origin() -> Column:
-    return F.lit(BUCKET_ORIGIN).cast("timestamp_ntz")
+    return _ntz_literal(BUCKET_ORIGIN)
 
 
 def _col(c: Column | str) -> Column:
@@ -26,8 +31,22 @@ def _col(c: Column | str) -> Column:
 
 
 def units_since_origin(ts: Column | str, unit: str) -> Column:
-    """Whole ``unit``s (MINUTE, SECOND, HOUR) from the bucket origin to ``ts``."""
-    return F.timestamp_diff(unit, _origin(), _col(ts))
+    """Whole ``unit``s (HOUR, MINUTE, SECOND) from the bucket origin to ``ts``, by wall clock.
+
+    Built from the date and the clock fields, so no session time zone or daylight-saving
+    shift enters the count; earlier times give negative (floored) counts.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(BUCKET_ORIGIN.date().isoformat()).cast("date")).cast("bigint")
+    hours = days * 24 + F.hour(t)
+    if unit == "HOUR":
+        return hours
+    minutes = hours * 60 + F.minute(t)
+    if unit == "MINUTE":
+        return minutes
+    if unit == "SECOND":
+        return minutes * 60 + F.second(t)
+    raise ValueError(f"unsupported unit {unit!r}")
 
 
 def bucket_start(ts: Column | str, minutes: int | Column) -> Column:
@@ -50,9 +69,7 @@ def boundaries_between(start: Column | str, end: Column | str, unit: str) -> Col
 
 def ntz(value: str | _dt.datetime) -> Column:
     """A literal zone-less timestamp."""
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return _ntz_literal(as_datetime(value))
 
 
 def as_datetime(value: str | _dt.datetime) -> _dt.datetime:
