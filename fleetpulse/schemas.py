@@ -6,21 +6,55 @@ wall-clock times without a zone (``TIMESTAMP_NTZ``).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "smallint": ShortType(),
+    "boolean": BooleanType(),
+    "double": DoubleType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A schema from ``"name type, name type, ..."`` using the simple types above.
+
+    Built without a Spark session, so schemas can be module constants.
+    """
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 _SAMPLE_KEYS = "server_id string, snapshot_time timestamp_ntz, received_time timestamp_ntz"
 
-COUNTER_SAMPLES = StructType.fromDDL(
+COUNTER_SAMPLES = columns(
     f"{_SAMPLE_KEYS}, object_name string, counter_name string, instance_name string, "
     "cntr_value bigint, cntr_type bigint"
 )
 
-WAIT_SAMPLES = StructType.fromDDL(
+WAIT_SAMPLES = columns(
     f"{_SAMPLE_KEYS}, wait_type string, waiting_tasks_count bigint, wait_time_ms bigint, "
     "max_wait_time_ms bigint, signal_wait_time_ms bigint"
 )
 
-MEMORY_SAMPLES = StructType.fromDDL(
+MEMORY_SAMPLES = columns(
     f"{_SAMPLE_KEYS}, physical_memory_in_use_kb bigint, large_page_allocations_kb bigint, "
     "locked_page_allocations_kb bigint, total_virtual_address_space_kb bigint, "
     "virtual_address_space_reserved_kb bigint, virtual_address_space_committed_kb bigint, "
@@ -29,54 +63,54 @@ MEMORY_SAMPLES = StructType.fromDDL(
     "process_physical_memory_low boolean, process_virtual_memory_low boolean"
 )
 
-CLERK_SAMPLES = StructType.fromDDL(
+CLERK_SAMPLES = columns(
     f"{_SAMPLE_KEYS}, type string, memory_node_id smallint, memory_clerk_address string, "
     "pages_kb bigint, single_pages_kb bigint, virtual_memory_reserved_kb bigint, "
     "virtual_memory_committed_kb bigint, awe_allocated_kb bigint, shared_memory_reserved_kb bigint, "
     "shared_memory_committed_kb bigint"
 )
 
-RING_SAMPLES = StructType.fromDDL(
+RING_SAMPLES = columns(
     f"{_SAMPLE_KEYS}, ring_buffer_type string, timestamp bigint, record string"
 )
 
-FILE_IO_SAMPLES = StructType.fromDDL(
+FILE_IO_SAMPLES = columns(
     f"{_SAMPLE_KEYS}, database_id int, file_id int, num_of_reads bigint, num_of_bytes_read bigint, "
     "io_stall_read_ms bigint, num_of_writes bigint, num_of_bytes_written bigint, "
     "io_stall_write_ms bigint, size_on_disk_bytes bigint"
 )
 
-DB_FILES = StructType.fromDDL(
+DB_FILES = columns(
     "server_id string, database_id int, file_id int, database_name string, name string, "
     "type_desc string, physical_name string"
 )
 
-SERVER_PROPERTIES = StructType.fromDDL(
+SERVER_PROPERTIES = columns(
     "server_id string, physical_name string, servername string, service_name string, "
     "product_version string, collector_session_id smallint, local_net_address string, "
     "local_tcp_port string, physical_memory_in_bytes bigint, physical_memory_kb bigint, "
     "max_server_memory_mb string"
 )
 
-SESSION_SAMPLES = StructType.fromDDL(
+SESSION_SAMPLES = columns(
     "server_id string, sample_time timestamp_ntz, session_id smallint, login_name string, "
     "host_name string, program_name string, connection_id string, local_net_address string, "
     "local_tcp_port string"
 )
 
-REQUEST_SAMPLES = StructType.fromDDL(
+REQUEST_SAMPLES = columns(
     "server_id string, sample_time timestamp_ntz, session_id smallint, connection_id string, "
     "database_id int, sql_handle string, statement_start_offset int, statement_end_offset int, "
     "status string, start_time timestamp_ntz, wait_type string, blocking_session_id smallint, "
     "sql_text string"
 )
 
-COUNTER_RULES = StructType.fromDDL(
+COUNTER_RULES = columns(
     "object_name string, instance_name string, counter_name string, base_counter_name string, "
     "collect boolean"
 )
 
-WAIT_PATTERNS = StructType.fromDDL("category_name string, wait_type string, ignore boolean")
+WAIT_PATTERNS = columns("category_name string, wait_type string, ignore boolean")
 
 # Landed feeds and catalogues by table name.
 FEEDS: dict[str, StructType] = {

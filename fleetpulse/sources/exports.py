@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.schemas import columns
+
 EXPORT_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 
 # Display names of exported columns that differ from ours, per report file. The interval
@@ -98,7 +100,7 @@ def export_xml(df: DataFrame, path: str) -> None:
 
 def read_export_xml(spark: SparkSession, path: str, report: str) -> DataFrame:
     """Read an XML export back into the report's typed columns."""
-    schema = T.StructType.fromDDL(REPORT_SCHEMAS[report])
+    schema = columns(REPORT_SCHEMAS[report])
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.format("xml").option("rowTag", "row").schema(text_schema).load(path)
     return _typed(raw.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields]), schema)
@@ -134,7 +136,7 @@ def read_report_csv(spark: SparkSession, path: str, report: str) -> DataFrame:
     Day-first times are parsed, decimal commas become points, and a quoted empty string stays
     ``''``. Files are matched by position, so display names in the header do not matter.
     """
-    schema = T.StructType.fromDDL(REPORT_SCHEMAS[report])
+    schema = columns(REPORT_SCHEMAS[report])
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
         spark.read.schema(text_schema)
