@@ -138,7 +138,9 @@ def cpu_from_ring_buffer(ring: DataFrame) -> DataFrame:
     record is parsed. A record that is not well-formed or lacks an integer value gives NULL;
     there is no fallback to an older record.
     """
-    candidates = landed_rows(ring).where(
+    # Copies of a landing hold the same record at the same timestamp, so max_by needs no
+    # distinct first.
+    candidates = ring.where(
         (F.col("ring_buffer_type") == CPU_RING_TYPE) & F.col("record").contains("<SystemHealth>")
     )
     newest = candidates.groupBy(*RUN).agg(F.max_by("record", "timestamp").alias("record"))

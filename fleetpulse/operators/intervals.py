@@ -32,7 +32,11 @@ def report_widths(widths: Iterable[int] = DEFAULT_WIDTHS) -> list[int]:
 
 
 def _width_column(widths: Iterable[int]) -> F.Column:
-    return F.explode(F.array(*[F.lit(w) for w in report_widths(widths)])).alias("report_time_interval_minutes")
+    # smallint from the start, so the grouping key is the output column itself and joins on it
+    # reuse the aggregate's partitioning.
+    return F.explode(F.array(*[F.lit(w).cast("smallint") for w in report_widths(widths)])).alias(
+        "report_time_interval_minutes"
+    )
 
 
 def bucket_snapshots(runs: DataFrame, widths: Iterable[int] = DEFAULT_WIDTHS) -> DataFrame:
@@ -42,7 +46,7 @@ def bucket_snapshots(runs: DataFrame, widths: Iterable[int] = DEFAULT_WIDTHS) ->
     return per_width.select(
         "server_id",
         "snapshot_time",
-        w.cast("smallint").alias("report_time_interval_minutes"),
+        w,
         bucket_start("snapshot_time", w).alias("interval_start"),
     )
 
@@ -55,10 +59,21 @@ def snapshot_intervals(
     ``runs`` needs ``server_id`` and ``snapshot_time`` and may repeat runs (for instance the
     union of several feeds); repeats do not change the result. The age counts hour boundaries
     from the interval end to ``as_of`` and is negative for an interval ending later.
+
+    With one width (the usual configuration) the aggregate is keyed by
+    ``(server_id, interval_start)`` alone, the key the reports join on, so their joins reuse
+    its partitioning.
     """
+    ws = report_widths(widths)
     t = F.col("snapshot_time")
     w = F.col("report_time_interval_minutes")
-    bucketed = runs.select("server_id", t, _width_column(widths)).withColumn("start", bucket_start(t, w))
+    if len(ws) == 1:
+        with_width = runs.select("server_id", t, F.lit(ws[0]).cast("smallint").alias("report_time_interval_minutes"))
+        keys = ["server_id", "interval_start"]
+    else:
+        with_width = runs.select("server_id", t, _width_column(ws))
+        keys = ["server_id", "report_time_interval_minutes", "interval_start"]
+    bucketed = with_width.withColumn("start", bucket_start(t, w))
     own = F.struct(F.col("start").alias("interval_start"), F.lit(True).alias("member"))
     end_of_previous = F.when(
         t == F.col("start"),
@@ -68,11 +83,13 @@ def snapshot_intervals(
         "server_id", t, w, F.inline(F.filter(F.array(own, end_of_previous), lambda e: e.isNotNull()))
     )
     member_time = F.when(F.col("member"), t)
-    grouped = entries.groupBy("server_id", "report_time_interval_minutes", "interval_start").agg(
+    grouped = entries.groupBy(*keys).agg(
         F.min(member_time).alias("first_snapshot_time"),
         F.max(member_time).alias("last_snapshot_time"),
         F.max(~F.col("member")).alias("run_at_end"),
     )
+    if len(ws) == 1:
+        grouped = grouped.withColumn("report_time_interval_minutes", F.lit(ws[0]).cast("smallint"))
     kept = grouped.where(
         F.col("first_snapshot_time").isNotNull()
         & ((F.col("last_snapshot_time") > F.col("interval_start")) | F.col("run_at_end"))
@@ -85,5 +102,5 @@ def snapshot_intervals(
         "first_snapshot_time",
         "last_snapshot_time",
         boundaries_between(interval_end, ntz(as_datetime(as_of)), "HOUR").cast("int").alias("snapshot_age_hours"),
-        w.cast("smallint").alias("report_time_interval_minutes"),
+        w,
     )

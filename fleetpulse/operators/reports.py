@@ -21,11 +21,18 @@ BATCH_RESPONSE_OBJECT = "Batch Resp Statistics"
 PREEMPTIVE = "PREEMPTIVE"
 REPORTED_TYPES = (POINT_VALUE, BULK_COUNT, RATIO_NUMERATOR, AVERAGE_NUMERATOR)
 
+WIDTH = "report_time_interval_minutes"
+# Join key of history rows and intervals of one width; the intervals aggregate is
+# partitioned by it.
 INTERVAL = ["server_id", "interval_start"]
 
 
 def _intervals_of_width(intervals: DataFrame, width: int) -> DataFrame:
-    return intervals.where(F.col("report_time_interval_minutes") == width)
+    return intervals.where(F.col(WIDTH) == width)
+
+
+def _with_interval_key(rows: DataFrame, width: int) -> DataFrame:
+    return rows.withColumn("interval_start", bucket_start("snapshot_time", width))
 
 
 # --- memory -----------------------------------------------------------------------------------
@@ -39,9 +46,8 @@ def memory_report(process_memory: DataFrame, intervals: DataFrame, width: int =
     last run whenever the intervals were built from runs that include the memory runs.
     Per-bucket partial sums are formed before the join, so only one row per bucket moves.
     """
-    t = F.col("snapshot_time")
     per_bucket = (
-        process_memory.withColumn("interval_start", bucket_start(t, width))
+        _with_interval_key(process_memory, width)
         .groupBy(*INTERVAL)
         .agg(
             integer_average(int_div("physical_memory_in_use_kb", F.lit(1024))).alias("physical_memory_mb"),
@@ -60,7 +66,7 @@ def memory_report(process_memory: DataFrame, intervals: DataFrame, width: int =
         "locked_page_mb",
         "page_faults",
         "memory_utilisation",
-        F.lit(width).cast("smallint").alias("report_time_interval_minutes"),
+        F.lit(width).cast("smallint").alias(WIDTH),
     )
 
 
@@ -79,7 +85,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
     iv = _intervals_of_width(intervals, width).select(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time")
     rows = (
-        history.withColumn("interval_start", bucket_start(t, width))
+        _with_interval_key(history, width)
         .join(iv, INTERVAL)
         .where((t == first) | (t == last))
         .withColumn("object_key", F.rtrim("object_name"))
