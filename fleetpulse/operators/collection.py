@@ -211,17 +211,25 @@ def with_matching_rule(rows: DataFrame, rules: DataFrame, enabled_only: bool, ho
     A rule matches when, with trailing spaces removed and case ignored, the row's object name
     ends with the rule's, the counter names are equal, and the instances are equal or the rule
     says ``<* !_Total>`` and the instance is not ``_Total``. When two rules match, the
-    exact-instance rule wins. With ``how="inner"`` unmatched rows are dropped.
+    exact-instance rule wins. With ``how="inner"`` unmatched rows are dropped, most of them by
+    the hash join itself. The row's name keys are computed once, not once per candidate rule.
     """
     by_counter = broadcast_if_small(rules_by_counter(rules, enabled_only))
-    obj, inst = name_key("object_name"), name_key("instance_name")
-    joined = rows.join(by_counter, name_key(rows["counter_name"]) == by_counter["counter_key"], "left")
+    keyed = rows.withColumn("_counter_key", name_key("counter_name"))
+    joined = (
+        keyed.join(by_counter, keyed["_counter_key"] == by_counter["counter_key"], "inner" if how == "inner" else "left")
+        .withColumn("_object_key", name_key("object_name"))
+        .withColumn("_instance_key", name_key("instance_name"))
+    )
+    obj, inst = F.col("_object_key"), F.col("_instance_key")
     matches = F.filter(
         "rules",
         lambda r: obj.endswith(r["object_key"])
         & ((r["instance_key"] == inst) | (r["wildcard"] & (inst != TOTAL_INSTANCE))),
     )
-    chosen = joined.withColumn("_rule", F.get(matches, 0)).drop("counter_key", "rules")
+    chosen = joined.withColumn("_rule", F.get(matches, 0)).drop(
+        "counter_key", "rules", "_counter_key", "_object_key", "_instance_key"
+    )
     if how == "inner":
         chosen = chosen.where(F.col("_rule").isNotNull())
     return chosen.withColumn("rule_object_name", F.col("_rule.rule_object_name")).withColumn(
