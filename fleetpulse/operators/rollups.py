@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import bucket_start, integer_average
+from fleetpulse.sizing import broadcast_if_small
 
 DEFAULT_MINUTES = 60
 
@@ -61,10 +62,14 @@ def wait_rollup(wait_history: DataFrame, categorised: DataFrame, minutes: int =
     """Integer averages of the still-cumulative wait measures per type, category and bucket.
 
     Each history row meets every category row of its wait type, so a type with two patterns
-    contributes to two groups; NULL category or ignore flag form groups of their own.
+    contributes to two groups; NULL category or ignore flag form groups of their own. The
+    categories (one row per wait type and pattern, bounded by the server's wait vocabulary) are
+    broadcast after a size check: a shuffle join keyed by wait type alone would put all rows of
+    one type in one task.
     """
     bucket = bucket_start("snapshot_time", _check(minutes)).alias("report_time")
-    joined = wait_history.join(categorised.select("wait_type", "category_name", "ignore"), "wait_type")
+    categories = broadcast_if_small(categorised.select("wait_type", "category_name", "ignore"))
+    joined = wait_history.join(categories, "wait_type")
     return (
         joined.groupBy("server_id", "wait_type", "category_name", "ignore", bucket)
         .agg(*[integer_average(m).alias(m) for m in WAIT_MEASURES])

@@ -32,8 +32,8 @@ MEMORY_REPORT_SCHEMA = (
     "locked_page_mb bigint, page_faults bigint, memory_utilisation int, report_time_interval_minutes smallint"
 )
 COUNTER_REPORT_SCHEMA = (
-    "server_id string, report_time timestamp_ntz, object_name string, instance_name string, counter_name string, "
-    "cntr_value double, report_name string, report_time_interval_minutes smallint"
+    "server_id string, report_name string, report_time timestamp_ntz, object_name string, instance_name string, "
+    "counter_name string, cntr_value double, report_time_interval_minutes smallint"
 )
 
 
