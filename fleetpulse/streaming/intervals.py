@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.plans.landed import DEFAULT_AS_OF
 from fleetpulse.schemas import RUN_FEEDS
-from fleetpulse.streaming.staging import Staging, envelope, open_envelope, read_feed_stream
+from fleetpulse.streaming.staging import Staging, envelope, read_feed_stream
 
 LATENESS_MINUTES = 10
 WIDTH_MINUTES = 5
@@ -37,10 +37,15 @@ COUNTER_REPORT_SCHEMA = (
 )
 
 
-def on_time(rows: DataFrame, lateness_minutes: int = LATENESS_MINUTES, width: int = WIDTH_MINUTES) -> DataFrame:
-    """Rows that arrived at most ``lateness_minutes`` after the end of their bucket."""
+def arrived_on_time(lateness_minutes: int = LATENESS_MINUTES, width: int = WIDTH_MINUTES) -> Column:
+    """True for a row that arrived at most ``lateness_minutes`` after the end of its bucket."""
     deadline = F.timestamp_add("MINUTE", F.lit(width + lateness_minutes), bucket_start("snapshot_time", width))
-    return rows.where(F.col("received_time") <= deadline)
+    return F.col("received_time") <= deadline
+
+
+def on_time(rows: DataFrame, lateness_minutes: int = LATENESS_MINUTES, width: int = WIDTH_MINUTES) -> DataFrame:
+    """The rows of ``rows`` that arrived on time."""
+    return rows.where(arrived_on_time(lateness_minutes, width))
 
 
 class IntervalReportStream:
@@ -91,9 +96,7 @@ class IntervalReportStream:
         self.staging.emit(rows, label)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        frames = open_envelope(batch, self.feeds)
-        kept = {feed: on_time(df, self.lateness, self.width) for feed, df in frames.items()}
-        self.staging.process_batch(kept, batch_id, self.close, observed=frames)
+        self.staging.process_batch(batch, batch_id, self.close, keep=arrived_on_time(self.lateness, self.width))
 
     def drain(self) -> None:
         self.staging.drain(self.close)
@@ -109,7 +112,7 @@ def start_interval_reports(
 ) -> StreamingQuery:
     """Start the stream of the six run feeds in ``landing`` feeding ``job``."""
     streams = {feed: read_feed_stream(job.spark, landing, feed, files_per_trigger) for feed in job.feeds}
-    writer = envelope(streams).writeStream.foreachBatch(job.process).option(
+    writer = envelope(streams, ["snapshot_time", "received_time"]).writeStream.foreachBatch(job.process).option(
         "checkpointLocation", f"{work_folder}/checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
