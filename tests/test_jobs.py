@@ -101,3 +101,17 @@ def test_sample_activity_twice_stores_nothing_new(spark):
     n = history.read().count()
     activity.record_activity(history, feeds)
     assert history.read().count() == n == landed.active_requests(spark, folder).count()
+
+
+def test_apply_retention_on_frames(spark):
+    from fleetpulse.operators.retention import apply_retention, expired_snapshots
+    from tests.builders import runs
+
+    header = runs(spark, [("a", "2026-05-04 23:59:12"), ("a", "2026-05-05 00:00:12"), ("b", "2026-05-12 00:00:12")])
+    history = runs(spark, [("a", "2026-05-04 23:59:12"), ("a", "2026-05-05 00:00:12"), ("c", "2026-05-12 00:00:12")])
+    expired = expired_snapshots(header, "2026-05-12 00:30:00", 7)
+    assert [r.snapshot_time.day for r in expired.collect()] == [4]
+    kept = apply_retention({"counters": history}, header, expired)
+    assert sorted((r.server_id, r.snapshot_time.day) for r in kept["snapshots"].collect()) == [("a", 5), ("b", 12)]
+    # Rows of expired runs and rows without a header run are gone.
+    assert [(r.server_id, r.snapshot_time.day) for r in kept["counters"].collect()] == [("a", 5)]
