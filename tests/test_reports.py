@@ -1,6 +1,5 @@
 """Hand-computed interval, counter-formula and wait-category cases on made-up rows."""
 
-import datetime as dt
 
 from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
