@@ -17,6 +17,7 @@ def test_cpu_from_newest_health_record(spark):
         ("a", T0, "RING_BUFFER_SCHEDULER_MONITOR", 2, health(7, 80)),
         ("a", T0, "RING_BUFFER_RESOURCE_MONITOR", 3, health(1, 1)),
         ("b", T0, "RING_BUFFER_SCHEDULER_MONITOR", 1, health(5, 90)),
+        # Made up for the test: the newest record is cut short, so it is not well-formed XML.
         ("b", T0, "RING_BUFFER_SCHEDULER_MONITOR", 2, health(9, 95)[:-30]),
         ("c", T0, "RING_BUFFER_SCHEDULER_MONITOR", 1, health("x", 50)),
     ])
