@@ -115,3 +115,19 @@ def test_apply_retention_on_frames(spark):
     assert sorted((r.server_id, r.snapshot_time.day) for r in kept["snapshots"].collect()) == [("a", 5), ("b", 12)]
     # Rows of expired runs and rows without a header run are gone.
     assert [(r.server_id, r.snapshot_time.day) for r in kept["counters"].collect()] == [("a", 5)]
+
+
+def test_stored_reports_equal_landed_reports(spark):
+    from fleetpulse.plans.stored import StoredFleet, export_store_reports
+    from fleetpulse.plans.workspace import new_run_folder
+    from fleetpulse.sources.feeds import read_feed
+
+    folder = data_dir(FOLDER)
+    store = collector.collect_landing(spark, folder)
+    catalogues = {name: read_feed(spark, folder, name) for name in ("counter_rules", "wait_patterns")}
+    stored, landed_fleet = StoredFleet(store, catalogues), LandedFleet(spark, folder)
+    for report in ("intervals", "memory_rollup", "counter_rollup", "wait_rollup"):
+        a, b = getattr(stored, report)(), getattr(landed_fleet, report)()
+        assert normalise(a.collect()) == normalise(b.select(*a.columns).collect()), report
+    written = {r.report: r.rows for r in export_store_reports(store, catalogues, new_run_folder(spark, "export")).collect()}
+    assert written["performance_counters"] == landed_fleet.counter_rollup().count()
