@@ -22,8 +22,12 @@ RUN = ["server_id", "snapshot_time"]
 # Hidden resource database that the source database never lists among its databases.
 RESOURCE_DATABASE = "mssqlsystemresource"
 
-# Synthetic processor counters built from the scheduler ring buffer.
+# Synthetic processor counters built from the scheduler ring buffer: their object name, and the
+# (counter name, instance name) of process CPU, idle CPU and the rest of the machine's CPU.
 CPU_OBJECT = "win32_perfformatteddata_perfos_processor"
+CPU_PROCESS = ("Processor Time %", "sql")
+CPU_IDLE = ("Idle Time %", "_total")
+CPU_OTHER = ("Processor Time %", "system")
 CPU_RING_TYPE = "RING_BUFFER_SCHEDULER_MONITOR"
 CPU_XML_SCHEMA = (
     "SchedulerMonitorEvent STRUCT<SystemHealth: STRUCT<ProcessUtilization: STRING, SystemIdle: STRING>>"
@@ -157,15 +161,14 @@ def cpu_counters(cpu: DataFrame) -> DataFrame:
     """Three point-in-time counter rows per CPU reading; rows whose value is NULL are left out."""
     process = F.col("process_utilization").cast("bigint")
     idle = F.col("system_idle").cast("bigint")
-    rows = F.array(
-        F.struct(F.lit("Processor Time %").alias("counter_name"), F.lit("sql").alias("instance_name"), process.alias("cntr_value")),
-        F.struct(F.lit("Idle Time %").alias("counter_name"), F.lit("_total").alias("instance_name"), idle.alias("cntr_value")),
-        F.struct(
-            F.lit("Processor Time %").alias("counter_name"),
-            F.lit("system").alias("instance_name"),
-            (F.lit(100) - idle - process).alias("cntr_value"),
-        ),
-    )
+
+    def row(names: tuple[str, str], value):
+        counter, instance = names
+        return F.struct(
+            F.lit(counter).alias("counter_name"), F.lit(instance).alias("instance_name"), value.alias("cntr_value")
+        )
+
+    rows = F.array(row(CPU_PROCESS, process), row(CPU_IDLE, idle), row(CPU_OTHER, F.lit(100) - idle - process))
     return (
         cpu.select(*RUN, F.inline(rows))
         .where(F.col("cntr_value").isNotNull())
