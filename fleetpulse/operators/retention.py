@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import as_datetime, name_key
+from fleetpulse.sizing import broadcast_if_small
 
 RUN = ["server_id", "snapshot_time"]
 
@@ -58,3 +59,28 @@ def key_violations(counter_samples: DataFrame, request_samples: DataFrame) -> Da
         .select(F.lit("request_samples").alias("table_name"), "server_id", "event_time", "item", "n_rows")
     )
     return counters.unionByName(requests)
+
+
+def table_violations(
+    table: DataFrame, keys: list[str], header: DataFrame | None = None, required: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows of any history table that break its stored-table rules, with the rule broken.
+
+    ``duplicate key``: rows sharing ``keys``; ``missing value``: a NULL in a key or ``required``
+    column; ``no header run``: a row whose ``(server_id, snapshot_time)`` is not in ``header``.
+    Each offending row is returned once per rule it breaks.
+    """
+    rule = F.lit
+    # Keys held twice are found by a map-side-combined count, then the offending rows by a
+    # (size-checked broadcast) join, so a key with very many copies never fills one task.
+    doubled = table.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    duplicates = table.join(broadcast_if_small(doubled), keys, "left_semi").withColumn("violation", rule("duplicate key"))
+    missing = F.lit(False)
+    for c in [*keys, *required]:
+        missing = missing | F.col(c).isNull()
+    nulls = table.where(missing).withColumn("violation", rule("missing value"))
+    found = duplicates.unionByName(nulls)
+    if header is not None:
+        orphans = table.join(header.select(*RUN), RUN, "left_anti").withColumn("violation", rule("no header run"))
+        found = found.unionByName(orphans)
+    return found

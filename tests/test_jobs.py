@@ -131,3 +131,17 @@ def test_stored_reports_equal_landed_reports(spark):
         assert normalise(a.collect()) == normalise(b.select(*a.columns).collect()), report
     written = {r.report: r.rows for r in export_store_reports(store, catalogues, new_run_folder(spark, "export")).collect()}
     assert written["performance_counters"] == landed_fleet.counter_rollup().count()
+
+
+def test_table_violations(spark):
+    from fleetpulse.operators.retention import table_violations
+    from tests.builders import runs
+
+    header = runs(spark, [("a", "2026-05-04 10:00:12")])
+    rows = spark.createDataFrame(
+        [("a", "2026-05-04 10:00:12", "w1", 1), ("a", "2026-05-04 10:00:12", "w1", 2),
+         ("a", "2026-05-04 10:00:12", None, 3), ("b", "2026-05-04 10:00:12", "w2", 4)],
+        "server_id string, snapshot_time string, wait_type string, v int",
+    ).withColumn("snapshot_time", F.col("snapshot_time").cast("timestamp_ntz"))
+    found = sorted((r.v, r.violation) for r in table_violations(rows, ["server_id", "snapshot_time", "wait_type"], header).collect())
+    assert found == [(1, "duplicate key"), (2, "duplicate key"), (3, "missing value"), (4, "no header run")]
