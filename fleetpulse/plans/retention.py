@@ -1,8 +1,9 @@
 """The retention job: runs older than the retention period leave the header and history.
 
 Expiry is by date (older than ``as_of``'s date minus ``days``), so whole date partitions
-expire together and are emptied without reading their rows. The activity history is not a run
-table and is never purged.
+expire together: the purge records the first kept date for the header and all five history
+tables in one write, and every read prunes the partitions before it. The activity history is
+not a run table and is never purged.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions import as_datetime
 from fleetpulse.operators.retention import retention_cutoff
 from fleetpulse.plans.collector import collect_landing
 from fleetpulse.plans.landed import DEFAULT_AS_OF, RETENTION_DAYS
@@ -21,11 +23,12 @@ PURGE_ORDER = (HEADER, *HISTORY_TABLES)
 def purge(store: HistoryStore, as_of: str, days: int = RETENTION_DAYS) -> DataFrame:
     """Delete expired runs from the header and the five history tables.
 
-    The header's partitions go first, so no reader can find a header run whose rows are gone.
-    Returns ``(table_name, rows_deleted, rows_kept)``; a second purge with the same ``as_of``
-    deletes nothing.
+    Returns ``(table_name, rows_deleted, rows_kept)`` counted over the rows visible before the
+    purge; a second purge with the same ``as_of`` deletes nothing. One marker covers all six
+    tables, so no reader ever sees a history row whose header run was purged.
     """
     cutoff = retention_cutoff(as_of, days)
+    current = store.kept_from()
     results = []
     for table in PURGE_ORDER:
         if not store.exists(table):
@@ -33,14 +36,14 @@ def purge(store: HistoryStore, as_of: str, days: int = RETENTION_DAYS) -> DataFr
             continue
         counts = {
             bool(r["expired"]): r["n"]
-            for r in store.read(table)
+            for r in store.read(table, current)
             .groupBy((F.col(PARTITION) < F.lit(cutoff)).alias("expired"))
             .agg(F.count(F.lit(1)).alias("n"))
             .collect()
         }
-        expired_dates = [d for d in store.stored_dates(table) if d < cutoff]
-        store.clear_dates(table, expired_dates)
         results.append((table, int(counts.get(True, 0)), int(counts.get(False, 0))))
+    if current is None or cutoff > current:
+        store.retain_from(cutoff, as_datetime(as_of))
     return store.spark.createDataFrame(results, "table_name string, rows_deleted bigint, rows_kept bigint")
 
 

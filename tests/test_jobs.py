@@ -56,6 +56,10 @@ def test_purge_twice_deletes_nothing_the_second_time(spark):
     for table in HISTORY_TABLES:
         orphans = store.read(table).join(header, ["server_id", "snapshot_time"], "left_anti")
         assert orphans.count() == 0, table
+    # Expired partitions are listed for the storage's lifecycle rules, none of them kept.
+    kept_from = store.kept_from()
+    expired = store.expired_partitions(HEADER)
+    assert expired and all(path.rsplit("=", 1)[1] < kept_from.isoformat() for path in expired)
 
 
 def test_counter_export_reads_back_equal(spark):
