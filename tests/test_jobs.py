@@ -1,5 +1,6 @@
 """Stored-history, export and activity jobs: their laws on the small tables."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def test_run_counts_match_histories(spark):
 
 
 def test_purge_twice_deletes_nothing_the_second_time(spark):
-    folder = data_dir(FOLDER)
+    # The only scale whose runs span two dates, so one date expires and one is kept.
+    folder = data_dir("sf0.1")
     store = collector.collect_landing(spark, folder)
     total = {t: store.read(t).count() for t in (HEADER, *HISTORY_TABLES)}
     # Keep the last day of the tables and drop the days before it.
@@ -49,6 +51,7 @@ def test_purge_twice_deletes_nothing_the_second_time(spark):
     as_of = (last.replace(hour=0, minute=30, second=0, microsecond=0)).isoformat(sep=" ")
     first = {r.table_name: (r.rows_deleted, r.rows_kept) for r in retention.purge(store, as_of, 0).collect()}
     assert all(first[t][0] + first[t][1] == total[t] for t in total)
+    assert all(first[t][0] > 0 and first[t][1] > 0 for t in total), first
     second = {r.table_name: (r.rows_deleted, r.rows_kept) for r in retention.purge(store, as_of, 0).collect()}
     assert all(deleted == 0 for deleted, _ in second.values())
     assert {t: kept for t, (_, kept) in second.items()} == {t: kept for t, (_, kept) in first.items()}
@@ -59,7 +62,8 @@ def test_purge_twice_deletes_nothing_the_second_time(spark):
     # Expired partitions are listed for the storage's lifecycle rules, none of them kept.
     kept_from = store.kept_from()
     expired = store.expired_partitions(HEADER)
-    assert expired and all(path.rsplit("=", 1)[1] < kept_from.isoformat() for path in expired)
+    assert kept_from == last.date()
+    assert [path.rsplit("=", 1)[1] for path in expired] == [(last.date() - dt.timedelta(days=1)).isoformat()]
 
 
 def test_counter_export_reads_back_equal(spark):
