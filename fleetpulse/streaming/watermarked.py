@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions import bucket_start
+from fleetpulse.functions import bucket_start, units_since_origin
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.plans.landed import DEFAULT_AS_OF
@@ -35,6 +35,19 @@ MEMORY_COLUMNS = [
 ]
 
 
+# Seconds from 1900-01-01 to 1970-01-01.
+_EPOCH_FROM_ORIGIN = 2208988800
+
+
+def event_time(wall_clock) -> F.Column:
+    """A zone-less wall-clock time as the instant of the same reading in UTC.
+
+    Watermarks need zoned timestamps; this mapping keeps the wall clock's order whatever the
+    session time zone, with no daylight-saving gaps or repeats.
+    """
+    return F.timestamp_seconds(units_since_origin(wall_clock, "SECOND") - F.lit(_EPOCH_FROM_ORIGIN))
+
+
 def _run_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     """``(server_id, snapshot_time, received_time)`` plus memory measures of every feed row."""
     parts = []
@@ -72,8 +85,7 @@ class WatermarkedMemoryReport:
             F.struct(F.timestamp_add("MINUTE", F.lit(-w), F.col("start")).alias("interval_start"), F.lit(False).alias("member")),
         )
         entries = rows.select("*", F.inline(F.filter(F.array(own, end_of_previous), lambda e: e.isNotNull())))
-        # The watermark needs a zoned timestamp; the bucket start only has to keep its order.
-        entries = entries.withColumn("bucket_time", F.col("interval_start").cast("timestamp"))
+        entries = entries.withColumn("bucket_time", event_time("interval_start"))
         return (
             entries.withWatermark("bucket_time", f"{w + self.lateness} minutes")
             .groupBy("server_id", "bucket_time", "interval_start", "snapshot_time", "member")
@@ -114,7 +126,7 @@ class WatermarkedMemoryReport:
         report = self._report(runs, memory, None)
         if watermark is not None:
             start = F.timestamp_add("MINUTE", F.lit(-self.width), F.col("report_time"))
-            report = report.where(start.cast("timestamp") > F.lit(watermark).cast("timestamp"))
+            report = report.where(event_time(start) > F.lit(watermark).cast("timestamp"))
         self.output_store.emit(report, "drain")
 
     def output(self) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from fleetpulse import schemas
 from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
@@ -40,7 +42,17 @@ def batch_report(spark, rows):
     return R.memory_report(C.process_memory_snapshot(memory), intervals)
 
 
-def test_memory_streams_equal_batch_over_on_time_runs(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_memory_streams_equal_batch_over_on_time_runs(spark, zone):
+    previous_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_memory_streams(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous_zone)
+
+
+def _check_memory_streams(spark):
     first = made_up_memory(range(0, 20))
     # The second delivery holds later runs, a copy of one run and a run of minute 21 landing late.
     second = made_up_memory(range(20, 45), late_minute=21) + made_up_memory([30])
