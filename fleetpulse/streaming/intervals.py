@@ -79,7 +79,12 @@ class IntervalReportStream:
         if hi is not None:
             # Runs of the last closing bucket and a run exactly at its end.
             window = window & (t <= F.lit(hi + _dt.timedelta(minutes=self.width)))
-        staged = {feed: self.staging.staged(feed).where(window) for feed in self.feeds}
+        # On-time rows arrive by their bucket's end plus the lateness; one more width covers a
+        # run exactly on the last closing bucket's end.
+        reach = _dt.timedelta(minutes=2 * self.width + self.lateness)
+        first_day = None if lo is None else lo.date()
+        last_day = None if hi is None else (hi + reach).date()
+        staged = {feed: self.staging.staged(feed, first_day, last_day).where(window) for feed in self.feeds}
         runs = reduce(DataFrame.unionByName, [df.select(*C.RUN) for df in staged.values()])
         intervals = I.snapshot_intervals(runs, DEFAULT_AS_OF, (self.width,))
         closing = F.lit(True)
