@@ -74,20 +74,31 @@ class WatermarkedMemoryReport:
         self.work_folder = work_folder
         self.output_store = Staging(spark, work_folder, "snapshot_time")
 
-    def run_states(self, feeds: dict[str, DataFrame]) -> DataFrame:
-        """The streaming aggregate: one row per run and bucket, emitted when the bucket closes."""
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        """On-time rows as (run, bucket) entries, with the bucket's event time."""
         w = self.width
         t = F.col("snapshot_time")
-        rows = _run_rows(feeds).where(arrived_on_time(self.lateness, w)).withColumn("start", bucket_start(t, w))
+        rows = rows.where(arrived_on_time(self.lateness, w)).withColumn("start", bucket_start(t, w))
         own = F.struct(F.col("start").alias("interval_start"), F.lit(True).alias("member"))
         end_of_previous = F.when(
             t == F.col("start"),
             F.struct(F.timestamp_add("MINUTE", F.lit(-w), F.col("start")).alias("interval_start"), F.lit(False).alias("member")),
         )
         entries = rows.select("*", F.inline(F.filter(F.array(own, end_of_previous), lambda e: e.isNotNull())))
-        entries = entries.withColumn("bucket_time", event_time("interval_start"))
+        return entries.withColumn("bucket_time", event_time("interval_start")).drop("start")
+
+    def run_states(self, feeds: dict[str, DataFrame]) -> DataFrame:
+        """The streaming aggregate: one row per run and bucket, emitted when the bucket closes.
+
+        Each feed gets its own watermark before the union, so the query's watermark is the
+        slowest feed's and a feed read behind the others loses no rows.
+        """
+        delay = f"{self.width + self.lateness} minutes"
+        marked = [
+            self._entries(_run_rows({name: df})).withWatermark("bucket_time", delay) for name, df in feeds.items()
+        ]
         return (
-            entries.withWatermark("bucket_time", f"{w + self.lateness} minutes")
+            reduce(DataFrame.unionByName, marked)
             .groupBy("server_id", "bucket_time", "interval_start", "snapshot_time", "member")
             .agg(*[F.max(c).alias(c) for c in MEMORY_COLUMNS], F.max("is_memory").alias("is_memory"))
         )
