@@ -44,6 +44,7 @@ _QUERIES = {
     "counter_names": S.COUNTER_NAMES,
     "counter_series": S.COUNTER_SERIES,
     "counter_pair": S.COUNTER_PAIR,
+    "stored_counter_rollup": S.COUNTER_ROLLUP,
 }
 
 

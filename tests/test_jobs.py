@@ -153,3 +153,9 @@ def test_table_violations(spark):
     ).withColumn("snapshot_time", F.col("snapshot_time").cast("timestamp_ntz"))
     found = sorted((r.v, r.violation) for r in table_violations(rows, ["server_id", "snapshot_time", "wait_type"], header).collect())
     assert found == [(1, "duplicate key"), (2, "duplicate key"), (3, "missing value"), (4, "no header run")]
+
+
+def test_stored_history_has_no_violations(spark):
+    from fleetpulse.plans.stored import history_violations
+
+    assert history_violations(spark, data_dir("odd")).count() == 0

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetpulse.plans import landed
+from fleetpulse.plans import landed, stored
 from fleetpulse.reference_sql import reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -14,5 +14,6 @@ ORDERED = {"list_intervals", "memory_rollup", "counter_names"}
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_matches_reference(spark, name, scale):
     folder = data_dir(scale)
-    df = getattr(landed, name)(spark, folder)
+    module = landed if hasattr(landed, name) else stored
+    df = getattr(module, name)(spark, folder)
     assert_same_rows(df, folder, reference_sql()[name], ordered=name in ORDERED)
