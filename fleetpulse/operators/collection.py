@@ -8,6 +8,7 @@ keyed by ``(server_id, snapshot_time)``, whose size is bounded by one server's s
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -329,8 +330,11 @@ def clerk_footprint(node_totals: DataFrame) -> DataFrame:
     return node_totals.withColumn("total_kb", total.cast("bigint"))
 
 
-def clerk_share_buckets(footprint: DataFrame, limits: DataFrame) -> DataFrame:
-    """Stored clerk history: clerk types above 5% of their run's memory, the rest as ``other``.
+def clerk_share_buckets(
+    footprint: DataFrame, limits: DataFrame, threshold: float = CLERK_SHARE_THRESHOLD
+) -> DataFrame:
+    """Stored clerk history: clerk types above ``threshold`` (5%) of their run's memory, the
+    rest as ``other``.
 
     ``total_kb_all_clerks`` is the run total times the group's row count, as the source
     computes it; ``snapshot_total_kb`` is the true run total. One clerk type can appear under
@@ -338,9 +342,15 @@ def clerk_share_buckets(footprint: DataFrame, limits: DataFrame) -> DataFrame:
     """
     run_total = F.sum("total_kb").over(Window.partitionBy(*RUN))
     with_total = footprint.withColumn("snapshot_total_kb", run_total)
-    # total / T > 5% compared exactly in integers: 20 * total > T.
-    scaled = F.col("total_kb").cast("decimal(38,0)") * int(round(1 / CLERK_SHARE_THRESHOLD))
-    is_large = F.coalesce((F.col("snapshot_total_kb") > 0) & (scaled > F.col("snapshot_total_kb")), F.lit(False))
+    # total / T > threshold, compared exactly in integers: total * 10^9 > T * threshold * 10^9
+    # (for 5%: 20 * total > T).
+    if not 0 <= threshold < 1:
+        raise ValueError(f"threshold must be a fraction in [0, 1), got {threshold}")
+    scale = 10**9
+    parts = int(Decimal(str(threshold)) * scale)
+    left = F.col("total_kb").cast("decimal(38,0)") * F.lit(scale).cast("decimal(38,0)")
+    right = F.col("snapshot_total_kb").cast("decimal(38,0)") * F.lit(parts).cast("decimal(38,0)")
+    is_large = F.coalesce((F.col("snapshot_total_kb") > 0) & (left > right), F.lit(False))
     named = with_total.withColumn("clerk_name", F.when(is_large, F.col("type")).otherwise(F.lit("other")))
     grouped = named.groupBy(*RUN, "clerk_name").agg(
         F.sum("total_kb").alias("total_kb"),

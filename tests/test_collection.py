@@ -59,3 +59,21 @@ def test_another_server_changes_nothing(spark):
     assert alone.count() > 0
     assert alone.exceptAll(within_fleet).count() == 0
     assert within_fleet.exceptAll(alone).count() == 0
+
+
+def test_clerk_share_threshold_is_exact(spark):
+    footprint = spark.createDataFrame(
+        [
+            ("s", "2026-05-04 10:00:12", "A", 0, 500001, 0, 0, 0, 0, 0, 0, 500001),
+            ("s", "2026-05-04 10:00:12", "B", 0, 9499999, 0, 0, 0, 0, 0, 0, 9499999),
+            ("t", "2026-05-04 10:00:12", "A", 0, 500000, 0, 0, 0, 0, 0, 0, 500000),
+            ("t", "2026-05-04 10:00:12", "B", 0, 9500000, 0, 0, 0, 0, 0, 0, 9500000),
+        ],
+        "server_id string, snapshot_time string, type string, memory_node_id int, single_pages_kb bigint, "
+        "multi_pages_kb bigint, virtual_memory_reserved_kb bigint, virtual_memory_committed_kb bigint, "
+        "awe_allocated_kb bigint, shared_memory_reserved_kb bigint, shared_memory_committed_kb bigint, total_kb bigint",
+    )
+    limits = spark.createDataFrame([("s", 100), ("t", 100)], "server_id string, memory_available int")
+    got = sorted((r.server_id, r.clerk_name) for r in C.clerk_share_buckets(footprint, limits).collect())
+    # 500001 of 10000000 is just over 5%; exactly 5% is not over it.
+    assert got == [("s", "A"), ("s", "B"), ("t", "B"), ("t", "other")]
