@@ -1,4 +1,4 @@
-"""Aggregate and arithmetic expressions with the source database's integer semantics."""
+"""Aggregate and arithmetic expressions with SQL Server's integer semantics."""
 
 from __future__ import annotations
 

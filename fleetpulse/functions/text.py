@@ -1,4 +1,4 @@
-"""String expressions with the source database's comparison and slicing rules."""
+"""String expressions with SQL Server's comparison and slicing rules."""
 
 from __future__ import annotations
 

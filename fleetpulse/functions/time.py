@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Origin of report buckets: day zero of the source database's datetime type.
+# Origin of report buckets: day zero of SQL Server's datetime type.
 BUCKET_ORIGIN = _dt.datetime(1900, 1, 1)
 
 

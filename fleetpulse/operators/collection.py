@@ -20,7 +20,7 @@ from fleetpulse.sizing import broadcast_if_small
 
 RUN = ["server_id", "snapshot_time"]
 
-# Hidden resource database that the source database never lists among its databases.
+# Hidden resource database that SQL Server never lists among its databases.
 RESOURCE_DATABASE = "mssqlsystemresource"
 
 # Synthetic processor counters built from the scheduler ring buffer: their object name, and the
@@ -336,8 +336,8 @@ def clerk_share_buckets(
     """Stored clerk history: clerk types above ``threshold`` (5%) of their run's memory, the
     rest as ``other``.
 
-    ``total_kb_all_clerks`` is the run total times the group's row count, as the source
-    computes it; ``snapshot_total_kb`` is the true run total. One clerk type can appear under
+    ``total_kb_all_clerks`` is the run total times the group's row count, the stored
+    column's long-standing definition, kept for compatibility; ``snapshot_total_kb`` is the true run total. One clerk type can appear under
     its own name for one node and inside ``other`` for another.
     """
     run_total = F.sum("total_kb").over(Window.partitionBy(*RUN))

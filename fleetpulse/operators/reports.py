@@ -163,7 +163,7 @@ def ratio_value() -> Column:
 
 
 def delta_ratio_value() -> Column:
-    """``((v1 - v0) div (b1 - b0)) / dt``: integer division first, as the source computes it."""
+    """``((v1 - v0) div (b1 - b0)) / dt``: the integer division comes first, as existing reports expect."""
     per_base = int_div(F.col("v1") - F.col("v0"), F.col("b1") - F.col("b0"))
     value = F.when(F.col("dt") != 0, per_base / F.col("dt"))
     return F.when(_grows(), F.coalesce(value, F.lit(0.0))).otherwise(F.lit(0.0)).cast("double")
