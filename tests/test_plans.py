@@ -34,3 +34,23 @@ def test_parquet_scans_are_pruned_and_filtered(spark):
     assert "PushedFilters: [IsNotNull(ring_buffer_type), IsNotNull(record), EqualTo(ring_buffer_type,RING_BUFFER_SCHEDULER_MONITOR)" in text
     memory = landed.memory_report(spark, data_dir("sf0.001"))
     assert "ReadSchema: struct<server_id:string,snapshot_time:timestamp_ntz,physical_memory_in_use_kb" in plan_text(memory)
+
+
+def _exchanges_without_broadcast(spark, build) -> int:
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tree = plan_text(build()).split("\n\n")[0]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    return sum(1 for line in tree.splitlines() if "Exchange" in line and "BroadcastExchange" not in line)
+
+
+def test_shuffles_at_scale(spark):
+    folder = data_dir("sf0.001")
+    # One partially aggregated shuffle builds every interval.
+    assert _exchanges_without_broadcast(spark, lambda: landed.snapshot_intervals(spark, folder)) == 1
+    # De-duplication, per-bucket sums and intervals; the join reuses both sides' partitioning.
+    assert _exchanges_without_broadcast(spark, lambda: landed.memory_report(spark, folder)) == 3
