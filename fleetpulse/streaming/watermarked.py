@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import bucket_start, units_since_origin
+from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.plans.landed import DEFAULT_AS_OF
 from fleetpulse.schemas import RUN_FEEDS
-from fleetpulse.streaming.intervals import LATENESS_MINUTES, MEMORY_REPORT_SCHEMA, WIDTH_MINUTES, arrived_on_time
+from fleetpulse.streaming.intervals import (
+    COUNTER_REPORT_SCHEMA,
+    LATENESS_MINUTES,
+    MEMORY_REPORT_SCHEMA,
+    WIDTH_MINUTES,
+    arrived_on_time,
+)
 from fleetpulse.streaming.staging import Staging, read_feed_stream
 
 MEMORY_COLUMNS = [
@@ -151,3 +158,92 @@ def watermark_of(query: StreamingQuery) -> str | None:
     if not mark or mark.startswith("1970-01-01T00:00:00"):
         return None
     return mark
+
+
+# Columns every entry of the counter report's state carries; unused ones are NULL.
+_COUNTER_ENTRY = [
+    ("kind", "string"),
+    ("object_name", "string"),
+    ("counter_name", "string"),
+    ("instance_name", "string"),
+    ("cntr_value", "bigint"),
+    ("cntr_type", "bigint"),
+    ("ring_buffer_type", "string"),
+    ("timestamp", "bigint"),
+    ("record", "string"),
+]
+
+
+def _counter_entries(name: str, df: DataFrame) -> DataFrame:
+    """Rows of one feed in the counter report's state layout: runs, counters or ring records."""
+    present = {
+        "counter_samples": {"kind": F.lit("counter")},
+        "ring_samples": {"kind": F.lit("ring")},
+    }.get(name, {"kind": F.lit("run")})
+    cols = []
+    for column, dtype in _COUNTER_ENTRY:
+        if column in present:
+            cols.append(present[column].alias(column))
+        elif column in df.columns and name in ("counter_samples", "ring_samples"):
+            cols.append(F.col(column).cast(dtype).alias(column))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(column))
+    rows = df
+    if name == "ring_samples":
+        rows = df.where((F.col("ring_buffer_type") == C.CPU_RING_TYPE) & F.col("record").contains("<SystemHealth>"))
+    return rows.select("server_id", "snapshot_time", "received_time", *cols)
+
+
+class WatermarkedCounterReport(WatermarkedMemoryReport):
+    """The streaming 5-minute counter report on per-feed event-time watermarks.
+
+    State holds, per open bucket, its distinct counter rows and scheduler health records (copies
+    of a landing collapse); a closed bucket is handed to ``foreachBatch`` whole, where the batch
+    operators select counters, attach base values, find endpoints and apply the formulas.
+    """
+
+    def __init__(self, spark: SparkSession, work_folder: str, rules: DataFrame,
+                 lateness_minutes: int = LATENESS_MINUTES, width: int = WIDTH_MINUTES):
+        super().__init__(spark, work_folder, lateness_minutes, width)
+        self.rules = rules
+
+    def run_states(self, feeds: dict[str, DataFrame]) -> DataFrame:
+        delay = f"{self.width + self.lateness} minutes"
+        marked = [
+            self._entries(_counter_entries(name, df)).withWatermark("bucket_time", delay) for name, df in feeds.items()
+        ]
+        keys = ["server_id", "bucket_time", "interval_start", "snapshot_time", "member"] + [c for c, _ in _COUNTER_ENTRY]
+        return reduce(DataFrame.unionByName, marked).groupBy(*keys).count()
+
+    def _counter_report(self, rows: DataFrame, closing: DataFrame | None) -> DataFrame:
+        runs = rows.select("server_id", "snapshot_time")
+        intervals = I.snapshot_intervals(runs, DEFAULT_AS_OF, (self.width,))
+        if closing is not None:
+            intervals = intervals.join(closing, ["server_id", "interval_start"], "left_semi")
+        counters = rows.where(F.col("kind") == "counter").select(*C.COUNTER_COLUMNS)
+        ring = rows.where(F.col("kind") == "ring").select(
+            "server_id", "snapshot_time", "ring_buffer_type", "timestamp", "record"
+        )
+        history = C.counter_history(counters, ring, self.rules)
+        return R.counter_report(R.counter_endpoints(history, intervals, self.rules, self.width), self.width)
+
+    def finish(self, batch: DataFrame, batch_id: int) -> None:
+        closing = batch.select("server_id", "interval_start").distinct()
+        members = batch.where("member")
+        runs_at_end = batch.where(~F.col("member")).select("server_id", "snapshot_time").withColumn("kind", F.lit("run"))
+        rows = members.unionByName(runs_at_end, allowMissingColumns=True)
+        self.output_store.emit(self._counter_report(rows, closing), str(batch_id))
+
+    def drain(self, feeds: dict[str, DataFrame], watermark: str | None) -> None:
+        rows = reduce(
+            DataFrame.unionByName,
+            [_counter_entries(name, df).where(arrived_on_time(self.lateness, self.width)) for name, df in feeds.items()],
+        ).distinct()
+        report = self._counter_report(rows, None)
+        if watermark is not None:
+            start = F.timestamp_add("MINUTE", F.lit(-self.width), F.col("report_time"))
+            report = report.where(event_time(start) > F.lit(watermark).cast("timestamp"))
+        self.output_store.emit(report, "drain")
+
+    def output(self) -> DataFrame:
+        return self.output_store.output(COUNTER_REPORT_SCHEMA)
