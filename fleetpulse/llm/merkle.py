@@ -57,6 +57,13 @@ def edits(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), sections - 1), within))
 
 
-def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """Adds a tree column for every text column: `texts` maps the new names to the old ones."""
-    return docs.withColumns({tree: merkle_tree(F.col(text)) for tree, text in texts.items()})
+def compare_versions(docs: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """Fingerprints of the column `text` and of other texts in the same row, and how alike they are.
+
+    Adds `fingerprint`; for each name in `others`, which maps names to columns, also
+    `<name>_fingerprint` and `near_<name>`, from 0 (no sentence in common) to 1 (equal).
+    """
+    trees = {"_tree": merkle_tree(F.col(text))} | {f"_tree_{n}": merkle_tree(F.col(c)) for n, c in others.items()}
+    compared = {f"near_{n}": likeness(F.col("_tree"), F.col(f"_tree_{n}")) for n in others}
+    prints = {f"{n}_fingerprint": root(F.col(f"_tree_{n}")) for n in others}
+    return docs.withColumns(trees).withColumns({"fingerprint": root(F.col("_tree")), **prints, **compared}).drop(*trees)

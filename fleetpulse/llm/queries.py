@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import identifiers, perspectives, quality, sharding, simhash, toxicity
+from fleetpulse.llm import bpe, captures, identifiers, packing, perspectives, quality, sharding, simhash, toxicity
 from fleetpulse.llm.tables import attach, table
+from fleetpulse.plans.workspace import new_run_folder
 
 
 def personal_data(spark: SparkSession, location: str) -> DataFrame:
@@ -67,3 +70,33 @@ def document_severity(spark: SparkSession, location: str) -> DataFrame:
     """Expected severity of abuse in every document, by a model fitted on the labelled ones."""
     docs = table(spark, location, "documents")
     return toxicity.with_severity(docs, toxicity.fit_severity(docs, table(spark, location, "labels")))
+
+
+def archived_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Every page written to a web archive and read back through the archive's index."""
+    pages = table(spark, location, "pages")
+    folder = new_run_folder(spark, "archives")
+    index = captures.write_index(captures.write_archives(pages, folder), folder)
+    return captures.read_captures(pages, folder, index).drop("payload", "url")
+
+
+def document_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """Token counts and digests of every document's token ids and of the text decoded from them."""
+    vocabulary = word_vocabulary()
+    encoded = bpe.encode_texts(table(spark, location, "documents"), vocabulary)
+    return bpe.decode_texts(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, location, "documents"), word_vocabulary())
+
+
+def word_vocabulary() -> str:
+    """Path of the word vocabulary in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
