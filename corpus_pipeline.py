@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import identifiers, packing, quality, simhash, toxicity
 from fleetpulse.llm.queries import word_vocabulary
-from fleetpulse.llm.tables import attach, table
+from fleetpulse.llm.tables import attach, stored, table
 from fleetpulse.plans.workspace import new_run_folder
 
 
@@ -26,7 +26,9 @@ def without_abuse(spark: SparkSession, docs: DataFrame, location: str) -> DataFr
 def of_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their host repeats everywhere."""
     keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    kept = quality.judge(quality.with_measures(keyed), quality.repeated_lines(docs)).where("kept")
+    measured = quality.with_measures(keyed.select("doc_id", "text", "text_key")).drop("text")
+    verdicts = quality.judge(measured, quality.repeated_lines(docs)).select("doc_id", "text_key", "kept", "repeated_lines")
+    kept = attach(keyed, stored(verdicts, "verdicts").dropDuplicates(["doc_id", "text_key"])).where("kept")
     text = quality.without_lines(F.col("text"), F.col("repeated_lines"))
     return _with_text(kept, text, docs.columns)
 

@@ -7,6 +7,8 @@ and documents that keep too little of themselves are rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,14 @@ def duplicate_lines(text: Column) -> Column:
     return F.size(lines) - F.size(F.array_distinct(lines))
 
 
-def with_repeated_words(docs: DataFrame, words: str, to: str) -> DataFrame:
-    """Adds how many of a text's words lie in three-word windows that it has twice or more.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` worked out once, also inside the lambdas of `use` and wherever
+    the optimizer moves the expression."""
+    return F.transform(F.array(value), use)[0]
+
+
+def repeated_words(words: Column) -> Column:
+    """How many of a text's words lie in three-word windows that it has twice or more.
 
     Each window is one number, its hash above its place, so a plain sort puts equal windows
     side by side; their words are compared then. The places of repeated windows, in order,
@@ -39,29 +47,32 @@ def with_repeated_words(docs: DataFrame, words: str, to: str) -> DataFrame:
     """
     places = 1 << _PLACE_BITS
     hashes = (1 << 63) - places  # no sign bit, so that differences of windows never overflow
-    word = lambda i: F.get(words, i)
-    window = lambda w, i: F.xxhash64(w, word(i + 1), word(i + 2)).bitwiseAND(F.lit(hashes)).bitwiseOR(i.cast("long"))
-    ranked = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
-    near = F.filter(
-        "_q_ranked", lambda x, i: (F.get("_q_ranked", i + 1) - x < places) | (x - F.get("_q_ranked", i - 1) < places)
-    )
 
-    def equals(x, i):
-        p, q = ((z % places).cast("int") for z in (x, F.get("_q_near", i)))
-        return F.coalesce((word(p) == word(q)) & (word(p + 1) == word(q + 1)) & (word(p + 2) == word(q + 2)), F.lit(False))
+    def windows(words: Column) -> Column:
+        number = lambda w, i: (
+            F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.lit(hashes)).bitwiseOR(i.cast("long"))
+        )
+        return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), number))
 
-    # Two neighbours on either side: another window with the same hash bits may lie between.
-    repeated = F.filter("_q_near", lambda x, i: equals(x, i - 1) | equals(x, i + 1) | equals(x, i - 2) | equals(x, i + 2))
-    gaps = F.transform(
-        "_q_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_q_places", i + 1) - p, F.lit(3)))
-    )
-    return (
-        docs.withColumn("_q_ranked", ranked)
-        .withColumn("_q_near", near)
-        .withColumn("_q_places", F.sort_array(F.transform(repeated, lambda x: x % places)))
-        .withColumn(to, F.aggregate(gaps, F.lit(0).cast("long"), lambda n, x: n + x))
-        .drop("_q_ranked", "_q_near", "_q_places")
-    )
+    def near(ranked: Column) -> Column:
+        close = lambda x, i: (F.get(ranked, i + 1) - x < places) | (x - F.get(ranked, i - 1) < places)
+        return F.filter(ranked, close)
+
+    def repeated(words: Column, near: Column) -> Column:
+        def equals(x, i):
+            p, q = ((z % places).cast("int") for z in (x, F.get(near, i)))
+            same = [F.get(words, p + k) == F.get(words, q + k) for k in range(3)]
+            return F.coalesce(same[0] & same[1] & same[2], F.lit(False))
+
+        # Two neighbours on either side: another window with the same hash bits may lie between.
+        found = F.filter(near, lambda x, i: equals(x, i - 1) | equals(x, i + 1) | equals(x, i - 2) | equals(x, i + 2))
+        return F.sort_array(F.transform(found, lambda x: x % places))
+
+    def covered(at: Column) -> Column:
+        gaps = F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))))
+        return F.aggregate(gaps, F.lit(0).cast("long"), lambda n, x: n + x)
+
+    return _once(words, lambda w: _once(windows(w), lambda r: _once(near(r), lambda n: _once(repeated(w, n), covered))))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -71,16 +82,21 @@ def with_measures(docs: DataFrame) -> DataFrame:
     three. A null text has no words and fails.
     """
     text = F.coalesce("text", F.lit(""))
-    measured = docs.withColumn("_q_words", words_of(F.col("text"))).withColumns(
-        {
-            "n_words": F.size("_q_words").cast("long"),
-            "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
-            "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-            "n_dup_lines": duplicate_lines(F.col("text")).cast("long"),
-        }
-    )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return with_repeated_words(measured, "_q_words", "n_repeat_words").withColumn("base_failed", failed).drop("_q_words")
+    return (
+        docs.withColumn("_q_words", words_of(F.col("text")))
+        .withColumns(
+            {
+                "n_words": F.size("_q_words").cast("long"),
+                "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
+                "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+                "n_dup_lines": duplicate_lines(F.col("text")).cast("long"),
+                "n_repeat_words": repeated_words(F.col("_q_words")),
+            }
+        )
+        .withColumn("base_failed", failed)
+        .drop("_q_words")
+    )
 
 
 def _line_key(line: Column) -> Column:
