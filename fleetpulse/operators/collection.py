@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import int_div, logical_disk, name_key
 from fleetpulse.schemas import BASE_COUNTER, POINT_VALUE
-from fleetpulse.sizing import broadcast_if_small
 
 RUN = ["server_id", "snapshot_time"]
 
@@ -141,7 +140,7 @@ def cpu_from_ring_buffer(ring: DataFrame) -> DataFrame:
 
     The newest candidate is picked first (``max_by`` on the record timestamp) and only that
     record is parsed. A record that is not well-formed or lacks an integer value gives NULL;
-    there is no fallback to an older record.
+    there is no fallback to an older record. A record is one ``Record`` element and nothing else.
     """
     # Copies of a landing hold the same record at the same timestamp, so max_by needs no
     # distinct first.
@@ -150,7 +149,10 @@ def cpu_from_ring_buffer(ring: DataFrame) -> DataFrame:
     )
     newest = candidates.groupBy(*RUN).agg(F.max_by("record", "timestamp").alias("record"))
     health = F.from_xml("record", CPU_XML_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = newest.select(*RUN, health["SchedulerMonitorEvent"]["SystemHealth"].alias("h"))
+    # The parser reads the first element and ignores what stands around it.
+    whole = F.col("record").rlike(r"^\s*(<\?xml[^>]*\?>\s*)?<Record[\s>]") & F.col("record").rlike(r"</Record\s*>\s*$")
+    single = F.regexp_count("record", F.lit(r"</Record\s*>")) == 1
+    parsed = newest.select(*RUN, F.when(whole & single, health["SchedulerMonitorEvent"]["SystemHealth"]).alias("h"))
     return parsed.select(
         *RUN,
         F.col("h.ProcessUtilization").try_cast("int").alias("process_utilization"),
@@ -218,7 +220,7 @@ def with_matching_rule(rows: DataFrame, rules: DataFrame, enabled_only: bool, ho
     exact-instance rule wins. With ``how="inner"`` unmatched rows are dropped, most of them by
     the hash join itself. The row's name keys are computed once, not once per candidate rule.
     """
-    by_counter = broadcast_if_small(rules_by_counter(rules, enabled_only))
+    by_counter = rules_by_counter(rules, enabled_only)
     keyed = rows.withColumn("_counter_key", name_key("counter_name"))
     joined = (
         keyed.join(by_counter, keyed["_counter_key"] == by_counter["counter_key"], "inner" if how == "inner" else "left")
@@ -310,8 +312,8 @@ def clerk_node_totals(clerk_samples: DataFrame, properties: DataFrame) -> DataFr
     ``multi_pages_kb`` is always 0. The distinct clerk rows are placed by run, so this sum, the
     run totals and the share buckets after it need no further shuffle.
     """
-    versions = broadcast_if_small(server_versions(properties))
-    clerks = landed_rows(clerk_samples).repartition(*RUN).join(versions, "server_id", "left")
+    versions = server_versions(properties)
+    clerks = landed_rows(clerk_samples.repartition(*RUN)).join(versions, "server_id", "left")
     pages = F.when(F.col("major_version") < 11, F.col("single_pages_kb")).otherwise(F.col("pages_kb"))
     return clerks.groupBy(*RUN, "type", "memory_node_id").agg(
         F.sum(pages).alias("single_pages_kb"),
@@ -358,7 +360,7 @@ def clerk_share_buckets(
         (F.max("snapshot_total_kb") * F.count(F.lit(1))).alias("total_kb_all_clerks"),
         F.max("snapshot_total_kb").alias("snapshot_total_kb"),
     )
-    limit = broadcast_if_small(limits.select("server_id", "memory_available"))
+    limit = limits.select("server_id", "memory_available")
     return grouped.join(limit, "server_id", "left").select(
         *RUN,
         "clerk_name",
@@ -417,7 +419,7 @@ def file_stats_snapshot(file_io_samples: DataFrame, db_files: DataFrame) -> Data
         .distinct()
     )
     io = landed_rows(file_io_samples)
-    return io.join(broadcast_if_small(files), ["server_id", "database_id", "file_id"]).select(
+    return io.join(files, ["server_id", "database_id", "file_id"]).select(
         *RUN, "database_name", "logical_file_name", "type_desc", "logical_disk", *FILE_MEASURES
     )
 

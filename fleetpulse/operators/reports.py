@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key
 from fleetpulse.operators.collection import with_matching_rule
 from fleetpulse.schemas import AVERAGE_NUMERATOR, BASE_COUNTER, BULK_COUNT, POINT_VALUE, RATIO_NUMERATOR
-from fleetpulse.sizing import broadcast_if_small
 
 MEMORY_REPORT_NAME = "process memory"
 COUNTER_REPORT_NAME = "Performance Counters"
@@ -100,8 +99,8 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
             F.max(F.when(t == first, F.col("cntr_value"))).alias("v0"),
             F.max(F.when(t == first, F.col("base_cntr_value"))).alias("b0"),
         )
-        .where(F.size("at_last") > 0)
-        .select("*", F.col("at_last")[0].alias("l"))
+        # Names that differ only in padding are rows of their own.
+        .select("*", F.explode("at_last").alias("l"))
         .select(
             *INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", "object_key", "instance_key",
             F.col("l.object_name").alias("object_name"),
@@ -119,7 +118,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         F.when(F.col("cntr_type") == BASE_COUNTER, F.struct(name_key("counter_name").alias("key"), F.col("v1").alias("v")))
     ).over(same_object)
     base_key = name_key("base_counter_name")
-    b1 = F.get(F.filter(bases, lambda b: b["key"] == base_key), 0)["v"]
+    b1 = F.array_max(F.transform(F.filter(bases, lambda b: b["key"] == base_key), lambda b: b["v"]))
     return ruled.select(
         "server_id",
         "interval_start",
@@ -254,9 +253,7 @@ def categorise_waits(wait_types: DataFrame, patterns: DataFrame) -> DataFrame:
     matching none gives one row of NULLs. Types starting with PREEMPTIVE get that category.
     """
     types = wait_types.select("wait_type").distinct()
-    pats = broadcast_if_small(
-        patterns.select(F.col("wait_type").alias("matched_pattern"), "category_name", "ignore")
-    )
+    pats = patterns.select(F.col("wait_type").alias("matched_pattern"), "category_name", "ignore")
     matched = types.join(pats, F.ilike(types["wait_type"], pats["matched_pattern"], F.lit(_NO_ESCAPE)), "left")
     preemptive = F.upper("wait_type").startswith(PREEMPTIVE)
     return matched.select(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import as_datetime, name_key
-from fleetpulse.sizing import broadcast_if_small
 
 RUN = ["server_id", "snapshot_time"]
 
@@ -72,9 +71,9 @@ def table_violations(
     """
     rule = F.lit
     # Keys held twice are found by a map-side-combined count, then the offending rows by a
-    # (size-checked broadcast) join, so a key with very many copies never fills one task.
+    # join, so a key with very many copies never fills one task.
     doubled = table.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    duplicates = table.join(broadcast_if_small(doubled), keys, "left_semi").withColumn("violation", rule("duplicate key"))
+    duplicates = table.join(doubled, keys, "left_semi").withColumn("violation", rule("duplicate key"))
     missing = F.lit(False)
     for c in [*keys, *required]:
         missing = missing | F.col(c).isNull()

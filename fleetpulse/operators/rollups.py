@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import bucket_start, integer_average
-from fleetpulse.sizing import broadcast_if_small
 
 DEFAULT_MINUTES = 60
 
@@ -63,16 +62,15 @@ def wait_rollup(wait_history: DataFrame, categorised: DataFrame, minutes: int =
 
     Each history row meets every category row of its wait type, so a type with two patterns
     contributes to two groups; NULL category or ignore flag form groups of their own. The
-    categories (one row per wait type and pattern, bounded by the server's wait vocabulary) are
-    broadcast after a size check: a shuffle join keyed by wait type alone would put all rows of
-    one type in one task.
+    rows are averaged per server, type and bucket before they meet the categories, so the join
+    handles groups, not history rows.
     """
     bucket = bucket_start("snapshot_time", _check(minutes)).alias("report_time")
-    categories = broadcast_if_small(categorised.select("wait_type", "category_name", "ignore"))
-    joined = wait_history.join(categories, "wait_type")
+    categories = categorised.select("wait_type", "category_name", "ignore").distinct()
+    averages = wait_history.groupBy("server_id", "wait_type", bucket).agg(*[integer_average(m).alias(m) for m in WAIT_MEASURES])
     return (
-        joined.groupBy("server_id", "wait_type", "category_name", "ignore", bucket)
-        .agg(*[integer_average(m).alias(m) for m in WAIT_MEASURES])
+        averages.join(categories, "wait_type")
+        .select("server_id", "wait_type", "category_name", "ignore", "report_time", *WAIT_MEASURES)
         .orderBy("server_id", "report_time")
     )
 

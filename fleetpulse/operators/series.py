@@ -36,7 +36,7 @@ def counter_series(rollup: DataFrame, *names: str) -> DataFrame:
 
 
 def counter_pair(rollup: DataFrame, first: str, second: str) -> DataFrame:
-    """Two counters tagged for a primary and a secondary axis, filtered separately, not joined."""
-    primary = counter_series(rollup, first).withColumn("axis", F.lit("primary"))
-    secondary = counter_series(rollup, second).withColumn("axis", F.lit("secondary"))
-    return primary.unionByName(secondary)
+    """Two counters' rows tagged for a primary and a secondary axis; one name for both gives both tags."""
+    name = F.col("counter_name")
+    axes = F.array(F.when(name == first, F.lit("primary")), F.when(name == second, F.lit("secondary")))
+    return counter_series(rollup, first, second).select("*", F.explode(F.array_compact(axes)).alias("axis"))

@@ -54,7 +54,7 @@ def write_report(df: DataFrame, folder: str, report: str, output_type: str = "cs
 def export_reports_to(
     fleet: LandedFleet, folder: str, output_type: str = "csv", minutes: int = A.DEFAULT_MINUTES, reports=REPORT_FILES
 ) -> DataFrame:
-    """Write the reports under ``folder``; one row per file with the data lines written."""
+    """Write the reports under ``folder``; one row per file with the rows written."""
     fleet.share_intervals()
     spark = fleet.spark
     results = []
@@ -63,7 +63,7 @@ def export_reports_to(
             continue
         path = write_report(df, folder, report, output_type)
         if output_type == "csv":
-            n = exported_lines(spark, path, header_line(df, report)).count()
+            n = read_report_csv(spark, path, report).count()
         else:
             n = read_export_xml(spark, path, report).count()
         results.append((report, n))

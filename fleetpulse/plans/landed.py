@@ -222,6 +222,27 @@ def counter_report(spark: SparkSession, location: str) -> DataFrame:
     return _fleet(spark, location).counter_report()
 
 
+#: Interval widths in minutes of the reports over several widths.
+REPORT_WIDTHS = (5, 15)
+
+
+def memory_report_widths(spark: SparkSession, location: str, widths: tuple[int, ...] = REPORT_WIDTHS) -> DataFrame:
+    """The memory report over intervals of every width, each row labelled with its width."""
+    fleet = _fleet(spark, location)
+    intervals = I.snapshot_intervals(fleet.run_rows(), fleet.as_of, widths)
+    return reduce(DataFrame.unionByName, [R.memory_report(fleet.process_memory(), intervals, w) for w in widths])
+
+
+def counter_report_widths(spark: SparkSession, location: str, widths: tuple[int, ...] = REPORT_WIDTHS) -> DataFrame:
+    """The counter report over intervals of every width: a wide interval's values come from its own
+    first and last run, not from narrower ones."""
+    fleet = _fleet(spark, location)
+    intervals = I.snapshot_intervals(fleet.run_rows(), fleet.as_of, widths)
+    history, rules = fleet.counter_history(), fleet.feed("counter_rules")
+    reports = [R.counter_report(R.counter_endpoints(history, intervals, rules, w), w) for w in widths]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def categorise_waits(spark: SparkSession, location: str) -> DataFrame:
     return _fleet(spark, location).categorised_waits()
 

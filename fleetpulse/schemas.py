@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -27,6 +28,7 @@ _TYPES: dict[str, DataType] = {
     "boolean": BooleanType(),
     "double": DoubleType(),
     "timestamp_ntz": TimestampNTZType(),
+    "date": DateType(),
 }
 
 
@@ -150,6 +152,31 @@ HISTORY_KEYS: dict[str, tuple[str, ...]] = {
     "wait_stats": ("server_id", "snapshot_time", "wait_type"),
 }
 
+# Columns of the stored tables, without the date they are partitioned by.
+HISTORY_COLUMNS: dict[str, str] = {
+    "snapshots": "server_id string, snapshot_time timestamp_ntz",
+    "counters": "server_id string, snapshot_time timestamp_ntz, object_name string, counter_name string, "
+    "instance_name string, cntr_value bigint, cntr_type bigint, base_cntr_value bigint",
+    "process_memory": "server_id string, snapshot_time timestamp_ntz, physical_memory_in_use_kb bigint, "
+    "large_page_allocations_kb bigint, locked_page_allocations_kb bigint, total_virtual_address_space_kb bigint, "
+    "virtual_address_space_reserved_kb bigint, virtual_address_space_committed_kb bigint, "
+    "virtual_address_space_available_kb bigint, page_fault_count bigint, memory_utilization_percentage int, "
+    "available_commit_limit_kb bigint, process_physical_memory_low boolean, process_virtual_memory_low boolean",
+    "memory_clerks": "server_id string, snapshot_time timestamp_ntz, clerk_name string, total_kb bigint, "
+    "allocated_kb bigint, total_kb_all_clerks bigint, snapshot_total_kb bigint, memory_available int",
+    "file_stats": "server_id string, snapshot_time timestamp_ntz, database_name string, logical_file_name string, "
+    "type_desc string, logical_disk string, num_of_reads bigint, num_of_bytes_read bigint, io_stall_read_ms bigint, "
+    "num_of_writes bigint, num_of_bytes_written bigint, io_stall_write_ms bigint, size_on_disk_bytes bigint",
+    "wait_stats": "server_id string, snapshot_time timestamp_ntz, wait_type string, waiting_tasks_count bigint, "
+    "wait_time_ms bigint, max_wait_time_ms bigint, signal_wait_time_ms bigint",
+}
+
+ACTIVITY_COLUMNS = (
+    "server_id string, runtime timestamp_ntz, session_id smallint, login_name string, host_name string, "
+    "db_name string, individual_query string, parent_query string, status string, start_time timestamp_ntz, "
+    "wait_type string, program_name string"
+)
+
 ACTIVITY_KEY = ("server_id", "runtime", "session_id")
 
 # Counter type codes of the performance-counter feed.

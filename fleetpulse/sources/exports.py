@@ -47,13 +47,20 @@ REPORT_SCHEMAS: dict[str, str] = {
 
 # Never present in exported text; lets empty quoted fields read back as empty strings.
 _NO_NULL_MARKER = "\u0000"
-_LARGEST_PLAIN_DOUBLE = 1e15
 
 
 def _number_text(c: Column) -> Column:
-    """Integral doubles as plain digits, others in shortest round-trip form with a decimal comma."""
-    plain = F.when((c == F.floor(c)) & (F.abs(c) < _LARGEST_PLAIN_DOUBLE), c.cast("bigint").cast("string"))
-    return F.coalesce(plain, F.replace(c.cast("string"), F.lit("."), F.lit(",")))
+    """A double in its shortest exact digits, never with an exponent, and with a decimal comma."""
+    text = F.regexp_replace(c.cast("string"), r"\.0$", "")
+    # 1.25E-3 is 0.00125, and 1.25E7 is 12500000.
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(digits, F.greatest(F.length(digits), exponent + 1), F.lit("0"))
+    rest = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.left(whole, exponent + 1), F.when(rest != "", F.concat(F.lit(","), rest)).otherwise(""))
+    small = F.concat(F.lit("0,"), F.repeat(F.lit("0"), -exponent - 1), digits)
+    plain = F.concat(F.when(c < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(c == 0, "0").otherwise(F.coalesce(plain, F.replace(text, F.lit("."), F.lit(","))))
 
 
 def export_text(df: DataFrame, report: str | None = None) -> DataFrame:
@@ -89,6 +96,8 @@ def export_csv(df: DataFrame, path: str, report: str | None = None) -> None:
         .option("quoteAll", True)
         .option("escape", '"')
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -144,6 +153,8 @@ def read_report_csv(spark: SparkSession, path: str, report: str) -> DataFrame:
         .option("escape", '"')
         .option("nullValue", _NO_NULL_MARKER)
         .option("enforceSchema", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .csv(path)
     )
     return _typed(raw, schema)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import bucket_start
+from fleetpulse.functions.time import ntz
 from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
@@ -75,10 +76,10 @@ class IntervalReportStream:
         t = F.col("snapshot_time")
         window = F.lit(True)
         if lo is not None:
-            window = window & (t >= F.lit(lo))
+            window = window & (t >= ntz(lo))
         if hi is not None:
             # Runs of the last closing bucket and a run exactly at its end.
-            window = window & (t <= F.lit(hi + _dt.timedelta(minutes=self.width)))
+            window = window & (t <= ntz(hi + _dt.timedelta(minutes=self.width)))
         # On-time rows arrive by their bucket's end plus the lateness; one more width covers a
         # run exactly on the last closing bucket's end.
         reach = _dt.timedelta(minutes=2 * self.width + self.lateness)
@@ -89,9 +90,9 @@ class IntervalReportStream:
         intervals = I.snapshot_intervals(runs, DEFAULT_AS_OF, (self.width,))
         closing = F.lit(True)
         if lo is not None:
-            closing = closing & (F.col("interval_start") >= F.lit(lo))
+            closing = closing & (F.col("interval_start") >= ntz(lo))
         if hi is not None:
-            closing = closing & (F.col("interval_start") < F.lit(hi))
+            closing = closing & (F.col("interval_start") < ntz(hi))
         intervals = intervals.where(closing)
         if self.report == "memory":
             rows = R.memory_report(C.process_memory_snapshot(staged["memory_samples"]), intervals, self.width)

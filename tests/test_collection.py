@@ -77,3 +77,12 @@ def test_clerk_share_threshold_is_exact(spark):
     got = sorted((r.server_id, r.clerk_name) for r in C.clerk_share_buckets(footprint, limits).collect())
     # 500001 of 10000000 is just over 5%; exactly 5% is not over it.
     assert got == [("s", "A"), ("s", "B"), ("t", "B"), ("t", "other")]
+
+
+def test_malformed_health_records_give_no_values(spark):
+    good = health(10, 80)
+    bad = [good + " trailing", good.replace("Record", "Other"), good + good, good[:-20], good + "<More/>"]
+    t = "2026-05-04 10:00:12"
+    rows = ring(spark, [(f"s{i}", t, "RING_BUFFER_SCHEDULER_MONITOR", 1, record) for i, record in enumerate([good, *bad])])
+    found = {r.server_id: (r.process_utilization, r.system_idle) for r in C.cpu_from_ring_buffer(rows).collect()}
+    assert found == {"s0": (10, 80)} | {f"s{i}": (None, None) for i in range(1, 6)}

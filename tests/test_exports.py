@@ -1,8 +1,10 @@
 """Export text formats: quoted fields, day-first times, decimal commas, empty strings kept."""
 
 import datetime as dt
+import os
 
-from fleetpulse.sources.exports import export_text, header_line
+from fleetpulse.plans.workspace import new_run_folder
+from fleetpulse.sources.exports import export_csv, export_text, header_line, read_report_csv
 
 
 def test_export_text(spark):
@@ -22,3 +24,17 @@ def test_export_text(spark):
 def test_memory_header_uses_display_names(spark):
     df = spark.createDataFrame([], "server_id string, physical_memory_mb bigint")
     assert header_line(df, "memory") == '"server_id","Physical memory in use (MB)"'
+
+
+def test_text_and_numbers_survive_a_round_trip(spark):
+    when = dt.datetime(2026, 5, 4, 13, 5, 0)
+    texts = [" pad ", "\ttab\t", "two\nlines", 'say "hi", twice', "", "plain"]
+    numbers = [0.0001, -1.25e-7, 1e15, 1.5e22, 12345678.5, 0.0]
+    rows = [("s", "r", when, t, t, str(i), n, 5) for i, (t, n) in enumerate(zip(texts, numbers, strict=True))]
+    columns = "server_id string, report_name string, report_time timestamp_ntz, object_name string, instance_name string, counter_name string, cntr_value double, report_time_interval_minutes int"
+    df = spark.createDataFrame(rows, columns)
+    folder = os.path.join(new_run_folder(spark, "export-test"), "counters")
+    export_csv(df, folder, "performance_counters")
+    assert sorted(map(tuple, read_report_csv(spark, folder, "performance_counters").collect())) == sorted(rows)
+    written = [r.cntr_value for r in export_text(df).orderBy("counter_name").collect()]
+    assert written == ["0,0001", "-0,000000125", "1000000000000000", "15000000000000000000000", "12345678,5", "0"]

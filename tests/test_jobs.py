@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import activity, collector, export, landed, retention
+from fleetpulse.plans.collector import COLLECT_FEEDS, new_store, run_counts, store_landing
 from fleetpulse.plans.landed import LandedFleet
 from fleetpulse.plans.store import HEADER, HISTORY_TABLES
 from fleetpulse.schemas import HISTORY_KEYS
@@ -159,3 +160,13 @@ def test_stored_history_has_no_violations(spark):
     from fleetpulse.plans.stored import history_violations
 
     assert history_violations(spark, data_dir("odd")).count() == 0
+
+
+def test_a_feed_without_rows_counts_zero(spark):
+    feeds = load_feeds(spark, data_dir("sf0.001"), COLLECT_FEEDS)
+    feeds["clerk_samples"] = feeds["clerk_samples"].limit(0)
+    store = new_store(spark)
+    for _ in range(2):
+        store_landing(store, feeds)
+    counts = run_counts(store).agg(F.sum("clerk_rows"), F.sum("wait_rows"), F.count("*")).first()
+    assert counts[0] == 0 and counts[1] > 0 and counts[2] == store.read("snapshots").count()

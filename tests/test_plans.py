@@ -54,3 +54,11 @@ def test_shuffles_at_scale(spark):
     assert _exchanges_without_broadcast(spark, lambda: landed.snapshot_intervals(spark, folder)) == 1
     # De-duplication, per-bucket sums and intervals; the join reuses both sides' partitioning.
     assert _exchanges_without_broadcast(spark, lambda: landed.memory_report(spark, folder)) == 3
+
+
+def test_the_counter_catalogue_is_broadcast_without_a_probe(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "planning")
+    df = landed.select_counters(spark, data_dir("sf0.001"))
+    assert not tracker.getJobIdsForGroup("planning")
+    assert "BroadcastHashJoin" in plan_text(df)

@@ -5,7 +5,10 @@ from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.schemas import AVERAGE_NUMERATOR, BASE_COUNTER, BULK_COUNT, POINT_VALUE, RATIO_NUMERATOR
+from fleetpulse.plans import landed
 from tests.builders import counters, rules, runs, ts
+from tests.compare import normalise
+from tests.conftest import data_dir
 
 AS_OF = "2026-05-12 00:30:00"
 T0, T1 = "2026-05-04 10:00:12", "2026-05-04 10:04:12"
@@ -122,3 +125,25 @@ def test_categorise_waits(spark):
         ("PREEMPTIVE_OS_X", "PREEMPTIVE", False),
         ("SOS_SCHEDULER_YIELD", None, None),
     ]
+
+
+def test_names_that_differ_in_padding_keep_their_rows(spark):
+    times = ["2026-05-04 10:00:12", "2026-05-04 10:04:12"]
+    names = ["Reads", "Reads  "]
+    raw = counters(spark, [("s", t, "SQLServer:Disk", n, "", v, 65792) for t in times for n, v in zip(names, (1, 2), strict=True)])
+    catalogue = rules(spark, [("Disk", "", "Reads", None, True)])
+    history = raw.drop("received_time").selectExpr("*", "cast(null as bigint) as base_cntr_value")
+    intervals = I.snapshot_intervals(raw.select("server_id", "snapshot_time"), "2026-05-12 00:30:00")
+    ends = R.counter_endpoints(history, intervals, catalogue).collect()
+    assert sorted((r.counter_name, r.v1) for r in ends) == [("Reads", 1), ("Reads  ", 2)]
+
+
+def test_each_width_equals_its_own_report(spark):
+    folder = data_dir("sf0.001")
+    for both, single in ((landed.memory_report_widths, landed.memory_report), (landed.counter_report_widths, landed.counter_report)):
+        rows = both(spark, folder)
+        of = lambda df: normalise(df.where("report_time_interval_minutes = 5").select(*rows.columns).collect())
+        assert of(rows) == of(single(spark, folder))
+        wide = both(spark, folder, (15,))
+        assert normalise(wide.collect()) == normalise(rows.where("report_time_interval_minutes = 15").collect())
+        assert not wide.isEmpty()

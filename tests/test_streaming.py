@@ -42,7 +42,7 @@ def batch_report(spark, rows):
     return R.memory_report(C.process_memory_snapshot(memory), intervals)
 
 
-@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
 def test_memory_streams_equal_batch_over_on_time_runs(spark, zone):
     previous_zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
