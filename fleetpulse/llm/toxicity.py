@@ -110,20 +110,28 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     flagged = table["toxic"].to_numpy() > 0
     if not flagged.any():
         return SeverityModel({}, (np.inf,))
-    lists = table["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(flagged)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    places = lists.flatten().to_numpy()
-
-    bad = np.bincount(places[flagged[rows]], minlength=_BUCKETS)
-    every = np.bincount(places, minlength=_BUCKETS)
+    # By batches, so that only the features that tell documents apart are held for all of them.
+    bad, every, starts = np.zeros(_BUCKETS, np.int64), np.zeros(_BUCKETS, np.int64), [0]
+    for batch in table.to_batches():
+        lengths = batch["features"].value_lengths().to_numpy(zero_copy_only=False)
+        places = batch["features"].flatten().to_numpy()
+        toxic = flagged[starts[-1] : starts[-1] + batch.num_rows]
+        bad += np.bincount(places[np.repeat(toxic, lengths)], minlength=_BUCKETS)
+        every += np.bincount(places, minlength=_BUCKETS)
+        starts.append(starts[-1] + batch.num_rows)
     share = flagged.mean()
     telling = (bad - every * share) / np.sqrt(every * share * (1 - share) + 1)
     best = np.argsort(-np.abs(telling), kind="stable")[:width]
     best = best[every[best] >= 3]
-    index = np.full(_BUCKETS, -1)
+    index = np.full(_BUCKETS, -1, dtype=np.int32)
     index[best] = np.arange(len(best))
-    keep = index[places] >= 0
-    rows, columns = rows[keep], index[places[keep]]
+    found = []
+    for batch, start in zip(table.to_batches(), starts, strict=False):
+        lengths = batch["features"].value_lengths().to_numpy(zero_copy_only=False)
+        column = index[batch["features"].flatten().to_numpy()]
+        row = np.repeat(np.arange(start, start + batch.num_rows, dtype=np.int32), lengths)
+        found.append((row[column >= 0], column[column >= 0]))
+    rows, columns = (np.concatenate(x) for x in zip(*found, strict=True))
     marks = (bad[best] > 0.5 * every[best]) & (telling[best] > 3)
     grades = grades_of(flagged, np.bincount(rows, weights=marks[columns], minlength=len(flagged)))
     weights, thresholds = fit_ordinal(rows, columns, grades, len(best))
