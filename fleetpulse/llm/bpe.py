@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 PIECE_CHARS = 1 << 17
 #: Characters without a blank that are encoded at once; longer runs are halved.
 RUN_CHARS = 1 << 12
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 #: A comma or full stop between a letter or digit and a blank.
 _MARK = re.compile(r"(?<=[^\W_])([,.])(?=[ \n])")
 _GROUP = 100
