@@ -1,6 +1,7 @@
 """Byte-pair encoding of whole texts, and decoding, for any vocabulary file of the tokenizers library.
 
-Text between blanks is encoded once per worker and remembered. Text that is too long for one
+Each batch of texts is split at blanks in Arrow, and only its distinct words are encoded; workers
+remember them. Text that is too long for one
 piece is cut, its parts are encoded in parallel, and the parts are joined in pairs: around each
 join a window of text is encoded again, and grows until its tokens agree with those on both
 sides. A pair-encoded text is one whose neighbouring tokens all stay apart when encoded
@@ -10,7 +11,6 @@ together, so agreement in one token on each side makes the joined tokens exact.
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,11 +30,10 @@ from tokenizers import Tokenizer
 PIECE_CHARS = 1 << 17
 #: Characters without a blank that are encoded at once; longer runs are halved.
 RUN_CHARS = 1 << 12
-_REMEMBERED = 600_000
-#: A comma or full stop between a letter or digit and a blank.
-_MARK = re.compile(r"(?<=[^\W_])([,.])(?=[ \n])")
+_REMEMBERED = 500_000
 _GROUP = 100
-_STEP = 256
+#: Texts that are encoded, and decoded, at once.
+_ENCODED, _DECODED = 2500, 256
 
 
 class Tokens(NamedTuple):
@@ -73,7 +73,8 @@ class TextEncoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("a,  b") != ids("a") + ids(",") + ids("b"):
             raise ValueError(f"{path}: blanks and punctuation must part tokens")
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = pa.array([""])
+        self.known_ids = pa.array([b""])
 
     def tokens(self, text: str, at: int = 0) -> Tokens:
         found = self.tokenizer.encode(text, add_special_tokens=False)
@@ -101,34 +102,41 @@ class TextEncoder:
                 return _together(left.part(0, before[0]), window.part(before[1], after[1]), right.part(after[0]))
             reach *= 2
 
-    def learn(self, words: set[str]) -> dict[str, bytes]:
-        """The tokens of words without blanks; remembered while there is room."""
+    def words(self, words: list[str]) -> list[bytes]:
+        """The tokens of distinct words without blanks."""
         short = [w for w in words if len(w) <= RUN_CHARS]
-        new = {w: self.halves(w, 0, len(w)).ids.tobytes() for w in words if len(w) > RUN_CHARS}
-        groups = [short[i : i + _GROUP] for i in range(0, len(short), _GROUP)]
-        found = self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)
-        for group, tokens in zip(groups, found, strict=True):
+        found = {w: self.halves(w, 0, len(w)).ids.tobytes() for w in words if len(w) > RUN_CHARS}
+        for i in range(0, len(short), _GROUP):
+            group = short[i : i + _GROUP]
+            tokens = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
             ids = np.array(tokens.ids, dtype="<u4").tobytes()
             starts = [x[0] for x in tokens.offsets]
             low, at = 0, 0
             for word in group:
                 at += len(word) + 1
                 high = bisect_left(starts, at, low)
-                new[word] = ids[4 * low : 4 * high]
+                found[word] = ids[4 * low : 4 * high]
                 low = high
-        if len(self.known) < _REMEMBERED:
-            self.known |= {w: x for w, x in new.items() if len(w) < 64}
-        return new
+        return [found[w] for w in words]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        split = [_MARK.sub(r" \1", x or "").replace("\n", " ").split(" ") for x in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        rest = [k for k, ids in enumerate(found) if None in ids]
-        new = self.learn({w for k in rest for w, x in zip(split[k], found[k], strict=True) if x is None})
-        for k in rest:
-            found[k] = [new[w] if x is None else x for w, x in zip(split[k], found[k], strict=True)]
-        return [b"".join(ids) for ids in found]
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        distinct = split.flatten().dictionary_encode()
+        place = pc.index_in(distinct.dictionary, value_set=self.known)
+        new = distinct.dictionary.filter(place.is_null())
+        new_ids = pa.array(self.words(new.to_pylist()), pa.binary())
+        known_ids = pa.concat_arrays([self.known_ids, new_ids])
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        if len(self.known) < _REMEMBERED:
+            short = pc.less(pc.binary_length(new), 64)
+            self.known = pa.concat_arrays([self.known, new.filter(short)])
+            self.known_ids = pa.concat_arrays([self.known_ids, new_ids.filter(short)])
+        ids = known_ids.take(pa.array(place[distinct.indices.to_numpy()]))
+        # The ids of all words lie one after the other, so a text's end where its last word's do.
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int32)[split.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]])
 
     def decode(self, ids: list[bytes]) -> list[str]:
         return self.tokenizer.decode_batch([np.frombuffer(x, dtype="<u4").tolist() for x in ids], skip_special_tokens=False)
@@ -140,9 +148,9 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def in_steps(values: list) -> Iterator[list]:
+def in_steps(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
     """Parts of a batch, so that few texts are held in several forms at once."""
-    return (values[i : i + _STEP] for i in range(0, len(values), _STEP))
+    return (batch.slice(start, most) for start in range(0, batch.num_rows, most))
 
 
 def cut_text(text: str, most: int = PIECE_CHARS) -> list[tuple[int, int, int]]:
@@ -180,9 +188,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHAR
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        for batch in batches:
-            ids = [x for part in in_steps(batch["text"].to_pylist()) for x in encode(part)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for part in (part for batch in batches for part in in_steps(batch, _ENCODED)):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], encode(part["text"])], ["doc_id", "ids"])
+            pa.default_memory_pool().release_unused()  # workers stay, and other tasks need the memory
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in (r for batch in batches for r in batch.to_pylist()):
@@ -202,7 +210,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, piece_chars: int = PIECE_CHAR
             found = []
             for alone, piece in zip(batch["alone"].to_pylist(), batch["piece"].to_pylist(), strict=True):
                 # Only what must be joined needs to know where its tokens lie.
-                found.append((one.encode([piece])[0], b"", b"") if alone else [x.tobytes() for x in one.halves(piece, 0, len(piece))])
+                found.append((one.encode(pa.array([piece]))[0].as_py(), b"", b"") if alone else [x.tobytes() for x in one.halves(piece, 0, len(piece))])
             for name, column in zip(("ids", "start", "end"), zip(*found, strict=True), strict=False):
                 batch = batch.append_column(name, pa.array(column, pa.binary()))
             yield batch
@@ -240,8 +248,7 @@ def decode_texts(encoded: DataFrame, vocabulary: str, to: str = "decoded") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(vocabulary).decode
         for batch in batches:
-            for start in range(0, batch.num_rows, _STEP):
-                part = batch.slice(start, _STEP)
+            for part in in_steps(batch, _DECODED):
                 yield part.append_column(to, pa.array(decode(part["ids"].to_pylist()), pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id long, ids binary, {to} string")
