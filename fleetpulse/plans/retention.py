@@ -2,8 +2,8 @@
 
 Expiry is by date (older than ``as_of``'s date minus ``days``), so whole date partitions
 expire together: the purge records the first kept date for the header and all five history
-tables in one write, and every read prunes the partitions before it. The activity history is
-not a run table and is never purged.
+tables in one write, then drops the partitions before it. The activity history is not a run
+table and is never purged.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def purge(store: HistoryStore, as_of: str, days: int = RETENTION_DAYS) -> DataFr
 
     Returns ``(table_name, rows_deleted, rows_kept)`` counted over the rows visible before the
     purge; a second purge with the same ``as_of`` deletes nothing. One marker covers all six
-    tables, so no reader ever sees a history row whose header run was purged.
+    tables, so no reader ever sees a history row whose header run was purged. Partitions of a
+    store from an earlier run are hidden and listed, not removed.
     """
     cutoff = retention_cutoff(as_of, days)
     current = store.kept_from()
@@ -44,6 +45,7 @@ def purge(store: HistoryStore, as_of: str, days: int = RETENTION_DAYS) -> DataFr
         results.append((table, int(counts.get(True, 0)), int(counts.get(False, 0))))
     if current is None or cutoff > current:
         store.retain_from(cutoff, as_datetime(as_of))
+    store.free_expired()
     return store.spark.createDataFrame(results, "table_name string, rows_deleted bigint, rows_kept bigint")
 
 

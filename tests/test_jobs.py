@@ -6,9 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import activity, collector, export, landed, retention
-from fleetpulse.plans.collector import COLLECT_FEEDS, new_store, run_counts, store_landing
+from fleetpulse.plans.collector import COLLECT_FEEDS, run_counts, store_landing
 from fleetpulse.plans.landed import LandedFleet
-from fleetpulse.plans.store import HEADER, HISTORY_TABLES
+from fleetpulse.plans.store import HEADER, HISTORY_TABLES, HistoryStore
 from fleetpulse.schemas import HISTORY_KEYS
 from fleetpulse.sources.feeds import load_feeds
 from tests.compare import normalise
@@ -60,11 +60,25 @@ def test_purge_twice_deletes_nothing_the_second_time(spark):
     for table in HISTORY_TABLES:
         orphans = store.read(table).join(header, ["server_id", "snapshot_time"], "left_anti")
         assert orphans.count() == 0, table
-    # Expired partitions are listed for the storage's lifecycle rules, none of them kept.
-    kept_from = store.kept_from()
-    expired = store.expired_partitions(HEADER)
-    assert kept_from == last.date()
-    assert [path.rsplit("=", 1)[1] for path in expired] == [(last.date() - dt.timedelta(days=1)).isoformat()]
+    assert store.kept_from() == last.date()
+    assert [store.expired_partitions(t) for t in total] == [[]] * len(total)
+
+
+def test_purge_removes_only_what_its_store_made(spark):
+    feeds = load_feeds(spark, data_dir(FOLDER), COLLECT_FEEDS)
+    made = HistoryStore.new(spark)
+    store_landing(made, feeds)
+    last = made.read(HEADER).agg(F.max("snapshot_time")).first()[0]
+    tomorrow = (last + dt.timedelta(days=1)).isoformat(sep=" ")
+    # The same folder, opened as a later run would: its files are hidden and listed, but stay.
+    opened = HistoryStore(spark, made.root)
+    retention.purge(opened, tomorrow, 0)
+    assert opened.read(HEADER).count() == 0 and opened.expired_partitions(HEADER)
+    retention.purge(made, tomorrow, 0)
+    assert made.expired_partitions(HEADER) == []
+    # Expired runs that land again are not written.
+    store_landing(made, feeds)
+    assert made.expired_partitions(HEADER) == [] and made.read("counters").count() == 0
 
 
 def test_counter_export_reads_back_equal(spark):
@@ -165,7 +179,7 @@ def test_stored_history_has_no_violations(spark):
 def test_a_feed_without_rows_counts_zero(spark):
     feeds = load_feeds(spark, data_dir("sf0.001"), COLLECT_FEEDS)
     feeds["clerk_samples"] = feeds["clerk_samples"].limit(0)
-    store = new_store(spark)
+    store = HistoryStore.new(spark)
     for _ in range(2):
         store_landing(store, feeds)
     counts = run_counts(store).agg(F.sum("clerk_rows"), F.sum("wait_rows"), F.count("*")).first()
