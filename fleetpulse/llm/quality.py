@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tables import attach
+from fleetpulse.llm.tables import attach, stored
 
 #: ASCII blanks, which alone separate words.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -100,33 +100,75 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line without case, digits' values and runs of blanks."""
-    return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(F.btrim(line), r"\s+", " "), "[0-9]+", "0")))
+    """Hash of a line without case, digits' values and runs of blanks.
 
+    Long lines made mostly of numbers are rows of data, which only their digits tell apart.
+    """
+    line = F.lower(F.regexp_replace(F.btrim(line), r"\s+", " "))
+    plain = F.regexp_replace(line, r"(?<!\S)[^0-9\s]*+[0-9]\S*+", "")
+    data = (F.length(line) > 150) & (2 * F.length(plain) < F.length(line))
+    return F.xxhash64(F.when(data, line).otherwise(F.regexp_replace(line, "[0-9]+", "0")))
+
+
+def _mark(words: Column) -> Column:
+    """The least hash of a line's three-word windows, which a small edit seldom changes."""
+    windows = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1)))
+    return F.array_min(F.transform(windows, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))))
 
-def repeated_lines(docs: DataFrame, max_documents: int = 20, max_words: int = 25) -> DataFrame:
-    """Per document (`doc_id`, `text_key`), the lines that its host repeats on too many others.
 
-    A line is one that more than `max_documents` different texts of the host (`source`) have.
-    Copies of a text count once, and lines of over `max_words` words are prose, not furniture:
-    whole copies are for near-duplicate removal to judge. Returns the lines' hashes and
-    `removed_words`, the words they hold in the document.
+def _pages(docs: DataFrame, max_documents: int) -> DataFrame:
+    """Per row with words: `doc_id, text_key, host, content` and `shared`, its lines that more than
+    `max_documents` different texts of the host have.
+
+    Near copies have the same `content`: the mark of what a text has of its own or, where that is
+    under a fifth of its words, of its longest line.
     """
     lines = (
         docs.select(
             "doc_id",
             F.xxhash64("text").alias("text_key"),
             F.coalesce("source", F.lit("")).alias("host"),
+            "text",
             F.monotonically_increasing_id().alias("row"),
-            F.explode(F.split("text", "\n")).alias("line"),
         )
-        .select("*", F.size(words_of(F.col("line"))).alias("words"))
-        .where(F.col("words").between(1, max_words))
-        .withColumn("line", _line_key(F.col("line")))
+        # A second step: ids given beside explode() would number the lines.
+        .select("doc_id", "text_key", "host", "row", F.explode(F.split("text", "\n")).alias("line"))
+        .withColumn("split", words_of(F.col("line")))
+        .where(F.size("split") > 0)
+        .select("doc_id", "text_key", "host", "row", _line_key(F.col("line")).alias("line"), F.size("split").alias("words"), _mark(F.col("split")).alias("mark"))
+    )
+    lines = stored(lines, "lines")
+    shared = (
+        lines.groupBy("host", "line")
+        .agg(F.count_distinct("text_key").alias("texts"))
+        .where(F.col("texts") > max_documents)
+        .select("host", "line", F.lit(True).alias("shared"))
     )
+    own = F.col("shared").isNull()
+    pages = lines.join(shared, ["host", "line"], "left").groupBy("row", "doc_id", "text_key", "host").agg(
+        F.sum("words").alias("words"),
+        F.sum(F.when(own, F.col("words"))).alias("own_words"),
+        F.min(F.when(own, F.col("mark"))).alias("own_mark"),
+        F.max(F.struct("words", "mark")).alias("longest"),
+        F.collect_list(F.when(~own, F.struct("line", "words"))).alias("shared"),
+    )
+    content = F.when(5 * F.col("own_words") >= F.col("words"), F.col("own_mark")).otherwise(F.col("longest.mark"))
+    return stored(pages.select("row", "doc_id", "text_key", "host", content.alias("content"), "shared"), "pages")
+
+
+def repeated_lines(docs: DataFrame, max_documents: int = 20) -> DataFrame:
+    """Per document (`doc_id`, `text_key`), the lines that its host repeats on too many others.
+
+    A line of any length is one that more than `max_documents` different documents of the host
+    (`source`) have. Copies and near copies of a text count once: they are for near-duplicate
+    removal to judge. Returns the lines' hashes and `removed_words`, the words they hold in the
+    document.
+    """
+    pages = _pages(docs, max_documents)
+    lines = pages.select("row", "doc_id", "text_key", "host", "content", F.explode("shared").alias("at")).select("*", "at.*").drop("at")
     frequent = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("text_key").alias("documents"))
+        .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > max_documents)
         .select("host", "line")
     )

@@ -47,6 +47,18 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert not rows[30].kept and not rows[31].kept and not rows[32].kept
 
 
+def test_long_notices_are_removed_but_near_copies_stay(spark):
+    spelled = lambda n: str(n).translate(str.maketrans("0123456789", "abcdefghij"))
+    words = lambda name, n: " ".join(f"{name}x{spelled(k)}" for k in range(n))
+    notice = words("notice", 70)
+    noticed = [f"{notice}\n{words(f'own{spelled(i)}', 55)}" for i in range(30)]
+    copies = ["\n".join(words(f"part{spelled(k)}", 60) + f" edit{spelled(i)}" * (i % 4 == k) for k in range(4)) for i in range(60)]
+    docs = documents(spark, noticed + copies).drop("kept").withColumn("text_key", F.xxhash64("text"))
+    judged = quality.judge(quality.with_measures(docs), quality.repeated_lines(docs)).collect()
+    assert {r.doc_id: r.removed_words for r in judged} == {i: 70 * (i < 30) for i in range(90)}
+    assert {r.doc_id for r in judged if r.kept} == set(range(30, 90))
+
+
 # Identifiers below are made up for the test; the card number is a public example that passes its check.
 def test_identifiers_and_redaction(spark):
     texts = ["mail a.b@c.de, ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111 and +1 (555) 010-9999!", None, "", "1" * 5000, "😀 x@y.zz"]
