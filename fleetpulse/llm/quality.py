@@ -156,20 +156,23 @@ def _pages(docs: DataFrame, max_documents: int) -> DataFrame:
     return stored(pages.select("row", "doc_id", "text_key", "host", content.alias("content"), "shared"), "pages")
 
 
-def repeated_lines(docs: DataFrame, max_documents: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, max_documents: int = 5, max_share: float = 0.08) -> DataFrame:
     """Per document (`doc_id`, `text_key`), the lines that its host repeats on too many others.
 
-    A line of any length is one that more than `max_documents` different documents of the host
-    (`source`) have. Copies and near copies of a text count once: they are for near-duplicate
+    A line of any length is one that more than `max_share` of the host's (`source`) different
+    documents have, and more than `max_documents` of them. Copies and near copies of a text count once: they are for near-duplicate
     removal to judge. Returns the lines' hashes and `removed_words`, the words they hold in the
     document.
     """
     pages = _pages(docs, max_documents)
     lines = pages.select("row", "doc_id", "text_key", "host", "content", F.explode("shared").alias("at")).select("*", "at.*").drop("at")
+    hosts = pages.groupBy("host").agg(F.count_distinct("text_key").alias("texts"))
     frequent = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > max_documents)
+        .join(hosts, "host")
+        .where(F.col("documents") > max_share * F.col("texts"))
         .select("host", "line")
     )
     return (

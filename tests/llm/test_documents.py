@@ -59,6 +59,15 @@ def test_long_notices_are_removed_but_near_copies_stay(spark):
     assert {r.doc_id for r in judged if r.kept} == set(range(30, 90))
 
 
+def test_line_limit_follows_the_size_of_the_host(spark):
+    spelled = lambda n: str(n).translate(str.maketrans("0123456789", "abcdefghij"))
+    page = lambda i, line: f"{line}\n" + " ".join(f"w{spelled(i)}x{spelled(k)}" for k in range(60))
+    small = documents(spark, [page(i, "Home | About") for i in range(10)], "small")
+    large = documents(spark, [page(i, "Thank you." if i < 25 else "") for i in range(400)], "large")
+    assert {r.doc_id for r in quality.repeated_lines(small.union(large)).collect()} == set(range(10))
+    assert quality.repeated_lines(large).isEmpty()
+
+
 # Identifiers below are made up for the test; the card number is a public example that passes its check.
 def test_identifiers_and_redaction(spark):
     texts = ["mail a.b@c.de, ip 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111 and +1 (555) 010-9999!", None, "", "1" * 5000, "😀 x@y.zz"]
