@@ -34,9 +34,15 @@ def of_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate class: that with the smallest id, where null ids come last.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    classes = simhash.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
