@@ -115,13 +115,13 @@ def occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def discover(found: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: float = 0.8) -> DataFrame:
+def discover(found: DataFrame, min_seeds: int = 5, min_score: float = 0.8, tolerance: float = 1e-3) -> DataFrame:
     """Numbers that patterns mark as identifiers: `found, kind`.
 
     A pattern is a word before or after; it needs `min_seeds` different seeds of a kind. Its
     score is the mean score of its instances, with one bad instance added; an instance's score
-    is the mean over its patterns, where words without enough seeds count nothing. Instances
-    and patterns pass at `min_score`.
+    is the mean over its patterns, where words without enough seeds count nothing. Rounds go on
+    until the scores are within about `tolerance` of where they lead. Instances pass at `min_score`.
     """
     sides = F.array(
         *(F.when(F.col(side) != "", F.concat(F.lit(f"{side} "), F.col(side))) for side in ("before", "after"))
@@ -133,28 +133,34 @@ def discover(found: DataFrame, rounds: int = 3, min_seeds: int = 5, min_score: f
     )
     kinds = KINDS[1:]
     scores = {k: f"score_{k}" for k in kinds}
-    start = {s: F.coalesce((F.col("seed") == k).cast("double"), F.lit(0.0)) for k, s in scores.items()}
-    scored = edges.withColumns(start)
-    for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg(
-            *(
-                F.when(F.count_if(F.col("seed") == k) >= min_seeds, F.sum(s) / (F.count("*") + 1)).otherwise(0.0).alias(s)
-                for k, s in scores.items()
-            )
-        ).where(reduce(lambda a, b: a | b, (F.col(s) > 0 for s in scores.values())))
-        instances = (
-            edges.where("seed is null").join(patterns, "pattern", "left").groupBy("found")
-            .agg(*(F.coalesce(F.avg(s), F.lit(0.0)).alias(f"new_{s}") for s in scores.values()))
-        )
-        scored = edges.join(instances, "found", "left").select(
-            *edges.columns,
-            *(F.when(F.col("seed").isNull(), F.coalesce(f"new_{s}", F.lit(0.0))).otherwise(start[s]).alias(s) for s in scores.values()),
-        )
+    enough = {k: F.col(f"seeds_{k}") >= min_seeds for k in kinds}
+    counted = edges.groupBy("pattern").agg(
+        F.count("*").alias("n"), F.count("seed").alias("seeds"), *(F.count_if(F.col("seed") == k).alias(f"seeds_{k}") for k in kinds)
+    ).where(reduce(lambda a, b: a | b, enough.values()))
+    # The score that a pattern ends with if its other instances have no other pattern.
+    start = {s: F.when(enough[k], F.col(f"seeds_{k}") / (F.col("seeds") + 1)).otherwise(0.0) for k, s in scores.items()}
+    patterns = stored(counted.withColumns(start), "pattern-scores")
+    unseen = stored(edges.where("seed is null").join(patterns.select("pattern"), "pattern").select("pattern", "found"), "unseen-numbers")
+
+    def instances(patterns: DataFrame) -> DataFrame:
+        return unseen.join(patterns, "pattern").groupBy("found").agg(*(F.avg(s).alias(s) for s in scores.values()))
+
+    before = None
+    while True:
+        sums = unseen.join(instances(patterns), "found").groupBy("pattern").agg(*(F.sum(s).alias(f"sum_{s}") for s in scores.values()))
+        new = {
+            f"new_{s}": F.when(enough[k], (F.col(f"seeds_{k}") + F.coalesce(f"sum_{s}", F.lit(0.0))) / (F.col("n") + 1)).otherwise(0.0)
+            for k, s in scores.items()
+        }
+        moved = stored(patterns.join(sums, "pattern", "left").withColumns(new), "pattern-scores")
+        step = moved.agg(F.max(F.greatest(*(F.abs(F.col(f"new_{s}") - F.col(s)) for s in scores.values())))).first()[0] or 0.0
+        patterns = moved.select(*counted.columns, *(F.col(f"new_{s}").alias(s) for s in scores.values()))
+        # Steps shrink by a steady factor, so the last two tell how far the scores have yet to go.
+        if step < 1e-9 or before and step < before and step * step / (before - step) < tolerance:
+            break
+        before = step
     best = F.greatest(*(F.struct(F.col(s).alias("score"), F.lit(k).alias("kind")) for k, s in scores.items()))
-    return (
-        scored.where("seed is null").select("found", best.alias("best")).where(F.col("best.score") >= min_score)
-        .select("found", F.col("best.kind").alias("kind")).distinct()
-    )
+    return instances(patterns).select("found", best.alias("best")).where(F.col("best.score") >= min_score).select("found", F.col("best.kind").alias("kind"))
 
 
 def find_identifiers(docs: DataFrame, **options) -> DataFrame:

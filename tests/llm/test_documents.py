@@ -93,6 +93,14 @@ def test_context_discovers_unusual_phone_numbers(spark):
     assert found[40] == [("phone", False)] and 41 not in found
 
 
+# The numbers are made up for the test.
+def test_context_discovers_more_numbers_than_it_has_seeds(spark):
+    seeds = [f"please ring +49 30 1234{i:04d}" for i in range(100)]
+    docs = documents(spark, [*seeds, *(f"please ring 030 555 {i:04d}" for i in range(200))])
+    found = {r.doc_id for r in identifiers.find_identifiers(docs).collect()}
+    assert found == set(range(300))
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = [[f"w{rng.integers(400)}" for _ in range(120)] for _ in range(12)]
