@@ -105,7 +105,9 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.int32()))], ["toxic", "features"])
 
     # `chosen` has max_labelled rows of two numbers at most.
-    labelled = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled"]).select("toxic", "text")
+    labelled = docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled"])
+    # One text for each label, however many rows repeat its document.
+    labelled = labelled.groupBy("labelled", "toxic").agg(F.min_by("text", F.xxhash64("text")).alias("text")).select("toxic", "text")
     table = labelled.mapInArrow(run, "toxic int, features array<int>").toArrow()
     flagged = table["toxic"].to_numpy() > 0
     if not flagged.any():

@@ -192,6 +192,15 @@ def test_severity_on_held_out_documents(spark):
     assert toxicity.fit_severity(docs, labels.limit(0)).at_least("blorg").sum() == 0
 
 
+# Made-up insults again.
+def test_repeated_rows_of_a_labelled_document_count_once(spark):
+    docs = documents(spark, [f"word{'abc'[i % 3]} plain" + " blorg" * (i % 2) for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    once = toxicity.fit_severity(docs, labels)
+    again = docs.where("doc_id = 1").crossJoin(spark.range(200)).select(docs.columns)
+    assert toxicity.fit_severity(docs.union(again), labels).at_least("blorg") == pytest.approx(once.at_least("blorg"), rel=1e-3)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, []).withColumn("text_key", F.xxhash64("text"))
     assert simhash.near_duplicates(docs).count() == identifiers.find_identifiers(docs).count() == 0
