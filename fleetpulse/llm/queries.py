@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import bpe, captures, identifiers, packing, perspectives, quality, sharding, simhash, toxicity
+from fleetpulse.llm import alignment, bpe, captures, identifiers, main_text, packing, perspectives, phrases, quality, sharding, simhash, toxicity
 from fleetpulse.llm.tables import attach, table
 from fleetpulse.plans.workspace import new_run_folder
 
@@ -97,6 +97,27 @@ def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     return packing.pack_documents(table(spark, location, "documents"), word_vocabulary())
 
 
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How a byte-level and a sentencepiece vocabulary cut every document, and how usual their links are."""
+    paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    return alignment.align_texts(table(spark, location, "documents"), *paths, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, location, "documents"))
+
+
+def vocabulary(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_vocabulary() -> str:
-    """Path of the word vocabulary in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """Path of the word vocabulary."""
+    return vocabulary("word_bpe_49k.json")
