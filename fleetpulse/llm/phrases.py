@@ -27,7 +27,7 @@ MOST_WORDS = 4
 #: Neighbouring words are counted in 2^24 buckets, kept in blocks of 2^16.
 BUCKET_BITS, BLOCK_BITS = 24, 16
 #: Bytes of text that a task handles at once.
-STEP_BYTES = 1 << 25
+STEP_BYTES = 1 << 22
 #: Words of the corpus for each partition of suffixes, and places from which on a pair is dealt out.
 PARTITION_WORDS = 1 << 21
 HOT_PLACES = PARTITION_WORDS // 8
@@ -72,11 +72,11 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word by language, and of neighbours by bucket."""
     size = 1 << BLOCK_BITS
-    buckets = np.zeros(1 << BUCKET_BITS, np.int64)
+    buckets = np.zeros(1 << BUCKET_BITS, np.uint32)
     names = ["lang", "word", "n", "block", "counts"]
     for part in (part for batch in batches for part in by_bytes(batch, "text", STEP_BYTES)):
         step = _Step(part)
-        buckets += np.bincount(step.buckets[step.joined], minlength=len(buckets))
+        np.add.at(buckets, step.buckets[step.joined], 1)
         found, n = np.unique(step.langs * len(step.names) + step.codes, return_counts=True)
         lang, word = np.divmod(found, max(1, len(step.names)))
         none = [pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
