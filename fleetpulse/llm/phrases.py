@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than their parts would suggest.
 
 Every place of a text is a suffix: a pointer to the up to four words that follow. A first pass
-counts words, and pairs of neighbours in a table of fixed size. In a second pass, places whose
-pair is rare are left out, and the suffixes of the others go to the partition that their two
+counts words, and neighbouring pairs and triples in tables of fixed size. In a second pass,
+suffixes end before rare pairs and triples, and those left go to the partition that their two
 leading words name. There a multikey three-way quicksort parts the pointers word by word: as
 many pointers as equal their pivot, as often does the phrase occur. Parts with too few pointers
 are abandoned. A pair that stands at very many places is dealt out by all its words instead, and
@@ -24,10 +24,11 @@ from fleetpulse.llm.tables import stored
 from fleetpulse.llm.words import by_bytes, split_bytes, text_bytes
 
 MOST_WORDS = 4
-#: Neighbouring words are counted in 2^24 buckets, kept in blocks of 2^16.
+#: Pairs and triples are counted in 2^24 buckets each, kept in blocks of 2^16. Where a corpus fills
+#: them all, suffixes keep their four words: more is shuffled, and the result is the same.
 BUCKET_BITS, BLOCK_BITS = 24, 16
-#: Bytes of text that a task handles at once.
-STEP_BYTES = 1 << 22
+#: Bytes of text that a task counts, and cuts into suffixes, at once.
+COUNT_BYTES, SUFFIX_BYTES = 1 << 22, 1 << 23
 #: Words of the corpus for each partition of suffixes, and places from which on a pair is dealt out.
 PARTITION_WORDS = 1 << 21
 HOT_PLACES = PARTITION_WORDS // 8
@@ -57,10 +58,12 @@ class _Step:
         self.joined = ~fresh[1:]  # whether the next word goes on with the same piece of text
         hashes = [pd.util.hash_array(x.to_numpy(zero_copy_only=False), categorize=False) for x in (self.names, self.lang_names)]
         self.hashes = hashes[0][self.codes] if len(words) else np.zeros(0, np.uint64)
-        following = np.append(self.hashes[1:], self.hashes[:1])
         lang = hashes[1][self.langs] if len(words) else self.hashes
-        self.pairs = _mixed(_mixed(lang, self.hashes), following)
-        self.buckets = (self.pairs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        pairs = _mixed(_mixed(lang, self.hashes), np.roll(self.hashes, -1))
+        triples = _mixed(pairs, np.roll(self.hashes, -2))
+        #: The buckets of the pair and the triple that start at each word.
+        self.pairs, self.triples = ((x >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) for x in (pairs, triples))
+        self.triples += 1 << BUCKET_BITS
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,13 +73,14 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each word by language, and of neighbours by bucket."""
+    """Occurrences of each word by language, and of pairs and triples by bucket."""
     size = 1 << BLOCK_BITS
-    buckets = np.zeros(1 << BUCKET_BITS, np.uint32)
+    buckets = np.zeros(2 << BUCKET_BITS, np.uint32)
     names = ["lang", "word", "n", "block", "counts"]
-    for part in (part for batch in batches for part in by_bytes(batch, "text", STEP_BYTES)):
+    for part in (part for batch in batches for part in by_bytes(batch, "text", COUNT_BYTES)):
         step = _Step(part)
-        np.add.at(buckets, step.buckets[step.joined], 1)
+        np.add.at(buckets, step.pairs[step.joined], 1)
+        np.add.at(buckets, step.triples[:-1][step.joined[:-1] & step.joined[1:]], 1)
         found, n = np.unique(step.langs * len(step.names) + step.codes, return_counts=True)
         lang, word = np.divmod(found, max(1, len(step.names)))
         none = [pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
@@ -90,7 +94,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _busy_buckets(counts: DataFrame, least: int, hot: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each bucket, whether its neighbours stand at `least` places or more, and at more than `hot`."""
+    """For each bucket, whether its pairs or triples stand at `least` places or more, and at more than `hot`."""
     size = 1 << BLOCK_BITS
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +108,8 @@ def _busy_buckets(counts: DataFrame, least: int, hot: int) -> tuple[np.ndarray,
         yield pa.RecordBatch.from_arrays(columns, ["block", "busy", "hot"])
 
     blocks = counts.where("block is not null").select("block", "counts").repartition("block")
-    found = blocks.mapInArrow(total, "block int, busy binary, hot binary").toArrow()  # two bits a bucket: 4 MB
-    flags = np.zeros((2, 1 << BUCKET_BITS >> BLOCK_BITS, size), dtype=bool)
+    found = blocks.mapInArrow(total, "block int, busy binary, hot binary").toArrow()  # two bits a bucket: 8 MB
+    flags = np.zeros((2, 2 << BUCKET_BITS >> BLOCK_BITS, size), dtype=bool)
     for i, name in enumerate(("busy", "hot")):
         for block, bits in zip(found["block"].to_pylist(), found[name].to_pylist(), strict=True):
             flags[i, block] = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
@@ -115,15 +119,18 @@ def _busy_buckets(counts: DataFrame, least: int, hot: int) -> tuple[np.ndarray,
 def _suffixes(step: _Step, busy: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
     """The different suffixes of a step that can start a frequent phrase, with their counts.
 
-    `route` names the partition, `open` says that other partitions have the same leading pair.
+    `open` says that the suffixes of a leading pair are dealt out over several partitions.
     """
-    goes_on = np.concatenate([step.joined & busy[step.buckets], np.zeros(MOST_WORDS, dtype=bool)])
-    at = np.flatnonzero(goes_on)
+    none = np.zeros(MOST_WORDS, dtype=bool)
+    pair = np.concatenate([step.joined & busy[step.pairs], none])
+    triple = np.concatenate([busy[step.triples], none])
+    at = np.flatnonzero(pair)
     codes = np.full((len(at), MOST_WORDS), -1, np.int64)
     reached = np.ones(len(at), dtype=bool)
     for k in range(MOST_WORDS):
+        if k > 1:
+            reached &= pair[at + k - 1] & triple[at + k - 2]
         codes[reached, k] = step.codes[at[reached] + k]
-        reached &= goes_on[at + k]
     base = len(step.names) + 1
     lead = (step.langs[at] * base + codes[:, 0]) * base + codes[:, 1]
     rest = (codes[:, 2] + 1) * base + codes[:, 3] + 1
@@ -133,14 +140,14 @@ def _suffixes(step: _Step, busy: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(at)))
     chosen = order[first]
-    pairs, is_open = step.pairs[at[chosen]], hot[step.buckets[at[chosen]]]
-    route = np.where(is_open, _mixed(pairs, rest[chosen].astype(np.uint64)), pairs)
-    word = lambda k: step.names.take(pa.array(codes[chosen, k], mask=codes[chosen, k] < 0))
-    columns = [step.lang_names.take(pa.array(step.langs[at[chosen]])), *(word(k) for k in range(MOST_WORDS))]
-    return pa.RecordBatch.from_arrays(
-        [*columns, pa.array(n), pa.array(route.view(np.int64)), pa.array(is_open)],
-        ["lang", *(f"w{k}" for k in range(MOST_WORDS)), "n", "route", "open"],
-    )
+    columns = [step.lang_names.take(pa.array(step.langs[at[chosen]])), _joined(step.names, codes[chosen]), pa.array(n), pa.array(hot[step.pairs[at[chosen]]])]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n", "open"])
+
+
+def _joined(names: pa.Array, codes: np.ndarray) -> pa.Array:
+    """Rows of word codes as phrases; -1 is no word."""
+    words = (names.take(pa.array(c, mask=c < 0)) for c in codes.T)
+    return pc.binary_join_element_wise(*words, " ", null_handling="skip")
 
 
 def equal_parts(keys: np.ndarray, n: np.ndarray, is_open: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -181,17 +188,19 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
     if not batches:
         return
     found = pa.Table.from_batches(batches).combine_chunks()
-    names = [f"w{k}" for k in range(MOST_WORDS)]
-    words = pa.chunked_array([c for name in names for c in found[name].chunks]).dictionary_encode().combine_chunks()
-    codes = words.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64).reshape(MOST_WORDS, -1)
-    lang = found["lang"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
-    lead = (lang * (len(words.dictionary) + 1) + codes[0]) * (len(words.dictionary) + 1) + codes[1]
-    keys = np.column_stack([lead, *codes[2:]])
+    lang, phrases = (found[name].combine_chunks() for name in ("lang", "phrase"))
+    split = pc.split_pattern(phrases, " ")
+    words = split.flatten().dictionary_encode()
+    row = np.repeat(np.arange(len(found)), split.value_lengths().to_numpy())
+    codes = np.full((len(found), MOST_WORDS), -1, np.int64)
+    codes[row, np.arange(len(row)) - split.offsets.to_numpy()[row]] = words.indices.to_numpy()
+    base = len(words.dictionary) + 1
+    lead = (lang.dictionary_encode().indices.to_numpy().astype(np.int64) * base + codes[:, 0]) * base + codes[:, 1]
+    keys = np.column_stack([lead, codes[:, 2:]])
     n, is_open = (found[c].to_numpy() for c in ("n", "open"))
     for depth, rows, counts in equal_parts(keys, n, is_open, least):
-        at = found.take(pa.array(rows)).combine_chunks()
-        phrase = pc.binary_join_element_wise(*(at[name].combine_chunks() for name in names[: depth + 2]), " ")
-        columns = [at["lang"].combine_chunks(), phrase, pa.array(np.full(len(rows), depth + 2, np.int32)), pa.array(counts)]
+        size = pa.array(np.full(len(rows), depth + 2, np.int32))
+        columns = [lang.take(pa.array(rows)), _joined(words.dictionary, codes[rows, : depth + 2]), size, pa.array(counts)]
         yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
 
 
@@ -211,13 +220,13 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     flags = spark.sparkContext.broadcast(_busy_buckets(counted, least, hot))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in by_bytes(batch, "text", STEP_BYTES)):
+        for part in (part for batch in batches for part in by_bytes(batch, "text", SUFFIX_BYTES)):
             yield _suffixes(_Step(part), *flags.value)
 
-    columns = ", ".join(f"w{k} string" for k in range(MOST_WORDS))
+    route = F.when(F.col("open"), F.col("phrase")).otherwise(F.substring_index("phrase", " ", 2))
     found = (
-        texts.mapInArrow(suffixes, f"lang string, {columns}, n long, route long, open boolean")
-        .repartition(1 + total // PARTITION_WORDS, "route")
+        texts.mapInArrow(suffixes, "lang string, phrase string, n long, open boolean")
+        .repartition(1 + total // PARTITION_WORDS, "lang", route)
         .mapInArrow(lambda batches: _frequent(batches, least), "lang string, phrase string, words int, n long")
         .groupBy("lang", "phrase", "words")
         .agg(F.sum("n").alias("f"))
