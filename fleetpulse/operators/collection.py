@@ -140,7 +140,8 @@ def cpu_from_ring_buffer(ring: DataFrame) -> DataFrame:
 
     The newest candidate is picked first (``max_by`` on the record timestamp) and only that
     record is parsed. A record that is not well-formed or lacks an integer value gives NULL;
-    there is no fallback to an older record. A record is one ``Record`` element and nothing else.
+    there is no fallback to an older record. A record is one ``Record`` element, around which
+    only blanks, comments and processing instructions may stand.
     """
     # Copies of a landing hold the same record at the same timestamp, so max_by needs no
     # distinct first.
@@ -150,8 +151,9 @@ def cpu_from_ring_buffer(ring: DataFrame) -> DataFrame:
     newest = candidates.groupBy(*RUN).agg(F.max_by("record", "timestamp").alias("record"))
     health = F.from_xml("record", CPU_XML_SCHEMA, {"mode": "PERMISSIVE"})
     # The parser reads the first element and ignores what stands around it.
-    whole = F.col("record").rlike(r"^\s*(<\?xml[^>]*\?>\s*)?<Record[\s>]") & F.col("record").rlike(r"</Record\s*>\s*$")
-    single = F.regexp_count("record", F.lit(r"</Record\s*>")) == 1
+    around = r"(?:\s|<!--(?:(?!--)[\s\S])*+-->|<\?(?:(?!\?>)[\s\S])*+\?>)*+"
+    whole = F.col("record").rlike(rf"^{around}<Record[\s>]") & F.col("record").rlike(rf"</Record\s*>{around}$")
+    single = F.regexp_count(F.regexp_replace("record", r"<!--(?:(?!--)[\s\S])*+-->", ""), F.lit(r"</Record\s*>")) == 1
     parsed = newest.select(*RUN, F.when(whole & single, health["SchedulerMonitorEvent"]["SystemHealth"]).alias("h"))
     return parsed.select(
         *RUN,

@@ -384,7 +384,9 @@ KEY_VIOLATIONS = """
 SELECT 'counter_samples' AS table_name, server_id, snapshot_time AS event_time,
        concat_ws('|', lower(rtrim(object_name)), lower(rtrim(counter_name)), lower(rtrim(instance_name))) AS item,
        count(*) AS n_rows
-FROM counter_samples GROUP BY ALL HAVING count(*) > 1
+FROM counter_samples
+GROUP BY server_id, snapshot_time, lower(rtrim(object_name)), lower(rtrim(counter_name)), lower(rtrim(instance_name))
+HAVING count(*) > 1
 UNION ALL
 SELECT 'request_samples', server_id, sample_time, CAST(session_id AS VARCHAR), count(*)
 FROM request_samples GROUP BY ALL HAVING count(*) > 1"""
@@ -401,3 +403,72 @@ FROM r LEFT JOIN blocked b USING (server_id, sample_time, session_id)
 WHERE r.start_time < r.sample_time - INTERVAL 60 SECOND
    OR (r.blocking_session_id IS NOT NULL AND r.blocking_session_id <> 0)
    OR coalesce(b.n, 0) > 0"""
+
+
+CLERK_TREND = f"""WITH history AS ({CLERK_SHARE_BUCKETS}),
+hours AS (SELECT *, date_trunc('hour', snapshot_time) AS report_time FROM history),
+runs AS (SELECT server_id, report_time, count(DISTINCT snapshot_time) AS n FROM hours GROUP BY ALL)
+SELECT server_id, report_time, clerk_name,
+       CAST(coalesce(sum(total_kb), 0) // n AS BIGINT) AS total_kb,
+       CAST(coalesce(sum(allocated_kb), 0) // n AS BIGINT) AS allocated_kb,
+       count(*) AS runs_named, memory_available
+FROM hours JOIN runs USING (server_id, report_time)
+GROUP BY server_id, report_time, clerk_name, memory_available, n"""
+
+
+def _steps(table: str, series: str, measures: list[str]) -> str:
+    """Hourly growth of each series between a sample and the one before it."""
+    window = f"(PARTITION BY {series} ORDER BY snapshot_time)"
+    before = ", ".join(f"lag({m}) OVER {window} AS old_{m}" for m in measures)
+    fell = " OR ".join(f"{m} < old_{m}" for m in measures)
+    sums = ", ".join(f"sum(CASE WHEN {fell} THEN 0 ELSE {m} - old_{m} END) AS {m}" for m in measures)
+    return f"""
+rows AS (SELECT DISTINCT * EXCLUDE (received_time) FROM {table}),
+ordered AS (SELECT *, {before}, lag(snapshot_time) OVER {window} AS earlier FROM rows),
+steps AS (SELECT {series}, date_trunc('hour', snapshot_time) AS report_time, {sums}
+          FROM ordered WHERE earlier IS NOT NULL GROUP BY ALL)"""
+
+
+_IO = ["num_of_reads", "num_of_writes", "num_of_bytes_read", "num_of_bytes_written", "io_stall_read_ms", "io_stall_write_ms"]
+DISK_LATENCY = f"""WITH disks AS ({FILE_LOGICAL_DISK}),{_steps("file_io_samples", "server_id, database_id, file_id", _IO)}
+SELECT s.server_id, s.report_time, d.logical_disk, f.type_desc,
+       CAST(sum(num_of_reads) AS BIGINT) AS reads, CAST(sum(num_of_writes) AS BIGINT) AS writes,
+       CAST(sum(num_of_bytes_read) AS BIGINT) AS bytes_read, CAST(sum(num_of_bytes_written) AS BIGINT) AS bytes_written,
+       CASE WHEN sum(num_of_reads) <> 0 THEN sum(io_stall_read_ms) / sum(num_of_reads) END AS read_ms,
+       CASE WHEN sum(num_of_writes) <> 0 THEN sum(io_stall_write_ms) / sum(num_of_writes) END AS write_ms
+FROM steps s JOIN disks d USING (server_id, database_id, file_id) JOIN db_files f USING (server_id, database_id, file_id)
+GROUP BY ALL"""
+
+_WAITS = ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"]
+WAIT_TIME_BY_CATEGORY = f"""WITH {CATEGORISE_CTE},{_steps("wait_samples", "server_id, wait_type", _WAITS)},
+counted AS (SELECT * FROM steps WHERE wait_type NOT IN (SELECT wait_type FROM categorised WHERE ignore)),
+totals AS (SELECT server_id, report_time, sum(wait_time_ms) AS total FROM counted GROUP BY ALL),
+named AS (SELECT DISTINCT wait_type, category_name FROM categorised)
+SELECT server_id, report_time, category_name,
+       CAST(sum(waiting_tasks_count) AS BIGINT) AS waiting_tasks_count, CAST(sum(wait_time_ms) AS BIGINT) AS wait_time_ms,
+       CAST(sum(signal_wait_time_ms) AS BIGINT) AS signal_wait_time_ms,
+       CASE WHEN total <> 0 THEN sum(wait_time_ms) / total END AS share
+FROM counted JOIN totals USING (server_id, report_time) JOIN named USING (wait_type)
+GROUP BY server_id, report_time, category_name, total"""
+
+BLOCKING_CHAINS = """WITH RECURSIVE waits AS (
+    SELECT DISTINCT server_id, sample_time, session_id AS waiting, blocking_session_id AS blocker
+    FROM request_samples WHERE blocking_session_id <> 0 AND blocking_session_id <> session_id
+),
+sizes AS (SELECT server_id, sample_time, count(*) AS n FROM waits GROUP BY ALL),
+behind AS (
+    SELECT server_id, sample_time, blocker AS session_id, waiting, 1 AS distance FROM waits
+    UNION
+    SELECT b.server_id, b.sample_time, b.session_id, w.waiting, b.distance + 1
+    FROM behind b JOIN waits w ON w.server_id = b.server_id AND w.sample_time = b.sample_time AND w.blocker = b.waiting
+    JOIN sizes s ON s.server_id = b.server_id AND s.sample_time = b.sample_time
+    WHERE b.distance < s.n
+),
+nearest AS (
+    SELECT server_id, sample_time, session_id, waiting, min(distance) AS distance
+    FROM behind WHERE waiting <> session_id GROUP BY ALL
+)
+SELECT server_id, sample_time, session_id, CAST(count(*) AS INTEGER) AS blocked_session_count,
+       (server_id, sample_time, session_id) NOT IN (SELECT (server_id, sample_time, waiting) FROM waits) AS is_leader,
+       CAST(max(distance) AS INTEGER) AS chain_length
+FROM nearest GROUP BY server_id, sample_time, session_id"""

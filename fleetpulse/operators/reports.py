@@ -7,6 +7,8 @@ so each report shuffles its history once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +81,8 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     series' own first and last), ``b0`` is the base value stored on the first row, ``b1`` the
     value of the base counter's own history row at the last run, and ``dt`` the whole seconds
     between the two runs. The rule is matched ignoring ``collect``; the exact-instance rule wins.
+    Names are compared without trailing spaces, and of several equal ones that with the same
+    padding is taken.
     """
     t = F.col("snapshot_time")
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
@@ -92,12 +96,12 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         .withColumn("instance_key", F.rtrim("instance_name"))
     )
     at_last = F.struct("object_name", "counter_name", "instance_name", "cntr_type", "cntr_value")
+    at_first = F.struct(_padding().alias("padding"), "cntr_value", "base_cntr_value")
     series = (
         rows.groupBy(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", "object_key", "counter_key", "instance_key")
         .agg(
             F.collect_list(F.when(t == last, at_last)).alias("at_last"),
-            F.max(F.when(t == first, F.col("cntr_value"))).alias("v0"),
-            F.max(F.when(t == first, F.col("base_cntr_value"))).alias("b0"),
+            F.collect_list(F.when(t == first, at_first)).alias("at_first"),
         )
         # Names that differ only in padding are rows of their own.
         .select("*", F.explode("at_last").alias("l"))
@@ -108,17 +112,19 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
             F.col("l.instance_name").alias("instance_name"),
             F.col("l.cntr_type").alias("cntr_type"),
             F.col("l.cntr_value").alias("v1"),
-            "v0",
-            "b0",
+            "at_first",
         )
+        .withColumn("_first", _same_padding("at_first", lambda r: r["padding"] == _padding(), "cntr_value", "base_cntr_value"))
+        .withColumns({"v0": F.col("_first.cntr_value"), "b0": F.col("_first.base_cntr_value")})
+        .drop("at_first", "_first")
     )
     ruled = with_matching_rule(series, rules, enabled_only=False)
     same_object = Window.partitionBy(*INTERVAL, "object_key", "instance_key")
-    bases = F.collect_list(
-        F.when(F.col("cntr_type") == BASE_COUNTER, F.struct(name_key("counter_name").alias("key"), F.col("v1").alias("v")))
-    ).over(same_object)
+    base = F.struct(name_key("counter_name").alias("key"), "object_name", "instance_name", F.col("v1").alias("v"))
+    bases = F.collect_list(F.when(F.col("cntr_type") == BASE_COUNTER, base)).over(same_object)
     base_key = name_key("base_counter_name")
-    b1 = F.array_max(F.transform(F.filter(bases, lambda b: b["key"] == base_key), lambda b: b["v"]))
+    own = lambda b: (b["object_name"] == F.col("object_name")) & (b["instance_name"] == F.col("instance_name"))
+    b1 = _same_padding(F.filter(bases, lambda b: b["key"] == base_key), own, "v")["v"]
     return ruled.select(
         "server_id",
         "interval_start",
@@ -136,6 +142,17 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     )
 
 
+def _padding() -> Column:
+    """What tells names apart that are equal without their trailing spaces."""
+    return F.struct(*(F.length(c).alias(c) for c in ("object_name", "counter_name", "instance_name")))
+
+
+def _same_padding(rows: Column | str, same: Callable[[Column], Column], *values: str) -> Column:
+    """The ``values`` of a row for which ``same`` holds, else of the one with the greatest values."""
+    ranked = F.transform(rows, lambda r: F.struct(same(r).alias("same"), *(r[v].alias(v) for v in values)))
+    return F.array_max(ranked)
+
+
 def _grows() -> Column:
     return F.col("v0").isNotNull() & (F.col("v1") > F.col("v0"))
 

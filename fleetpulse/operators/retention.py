@@ -44,12 +44,13 @@ def key_violations(counter_samples: DataFrame, request_samples: DataFrame) -> Da
     Counter keys compare names without trailing spaces and ignoring case; the item names the
     offending key (``object|counter|instance`` or the session id) and ``n_rows`` counts rows.
     """
-    item = F.concat_ws("|", name_key("object_name"), name_key("counter_name"), name_key("instance_name"))
+    # Grouped by the three names, as joined ones can be equal where the names aren't.
+    names = ("object_name", "counter_name", "instance_name")
     counters = (
-        counter_samples.groupBy("server_id", F.col("snapshot_time").alias("event_time"), item.alias("item"))
+        counter_samples.groupBy("server_id", F.col("snapshot_time").alias("event_time"), *(name_key(c).alias(c) for c in names))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .select(F.lit("counter_samples").alias("table_name"), "server_id", "event_time", "item", "n_rows")
+        .select(F.lit("counter_samples").alias("table_name"), "server_id", "event_time", F.concat_ws("|", *names).alias("item"), "n_rows")
     )
     requests = (
         request_samples.groupBy("server_id", F.col("sample_time").alias("event_time"), F.col("session_id").cast("string").alias("item"))

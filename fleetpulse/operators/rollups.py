@@ -7,10 +7,10 @@ measures truncate. Widths are not kept apart: callers filter to one width first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import bucket_start, integer_average
+from fleetpulse.functions import bucket_start, int_div, integer_average
 
 DEFAULT_MINUTES = 60
 
@@ -95,3 +95,20 @@ INTERVAL_COLUMNS = [
 def list_intervals(intervals: DataFrame) -> DataFrame:
     """All intervals with their six columns, in start order per server."""
     return intervals.select(*INTERVAL_COLUMNS).orderBy("server_id", "interval_start")
+
+
+def clerk_trend(clerk_history: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """Mean memory of each clerk per server and bucket, over all runs that have clerk rows.
+
+    A run in which a clerk was too small for a row of its own counts as 0 for it; ``runs_named``
+    says in how many it had one. Means truncate.
+    """
+    # Every run has one row for each of its clerks, so a bucket's rows are few.
+    rows = clerk_history.withColumn("report_time", bucket_start("snapshot_time", _check(minutes)))
+    runs = F.size(F.collect_set("snapshot_time").over(Window.partitionBy("server_id", "report_time")))
+    mean = lambda c: int_div(F.sum(F.coalesce(c, F.lit(0))), F.max("runs")).cast("bigint").alias(c)
+    return (
+        rows.withColumn("runs", runs)
+        .groupBy("server_id", "report_time", "clerk_name")
+        .agg(mean("total_kb"), mean("allocated_kb"), F.count(F.lit(1)).alias("runs_named"), F.max("memory_available").alias("memory_available"))
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import collection as C
 from fleetpulse.operators import activity as V
+from fleetpulse.operators import blocking, growth
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.operators import rollups as A
@@ -230,7 +231,7 @@ def memory_report_widths(spark: SparkSession, location: str, widths: tuple[int,
     """The memory report over intervals of every width, each row labelled with its width."""
     fleet = _fleet(spark, location)
     intervals = I.snapshot_intervals(fleet.run_rows(), fleet.as_of, widths)
-    return reduce(DataFrame.unionByName, [R.memory_report(fleet.process_memory(), intervals, w) for w in widths])
+    return reduce(DataFrame.unionByName, [R.memory_report(fleet.process_memory(), intervals, w) for w in I.report_widths(widths)])
 
 
 def counter_report_widths(spark: SparkSession, location: str, widths: tuple[int, ...] = REPORT_WIDTHS) -> DataFrame:
@@ -239,7 +240,7 @@ def counter_report_widths(spark: SparkSession, location: str, widths: tuple[int,
     fleet = _fleet(spark, location)
     intervals = I.snapshot_intervals(fleet.run_rows(), fleet.as_of, widths)
     history, rules = fleet.counter_history(), fleet.feed("counter_rules")
-    reports = [R.counter_report(R.counter_endpoints(history, intervals, rules, w), w) for w in widths]
+    reports = [R.counter_report(R.counter_endpoints(history, intervals, rules, w), w) for w in I.report_widths(widths)]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -262,6 +263,21 @@ def wait_rollup(spark: SparkSession, location: str) -> DataFrame:
     return _fleet(spark, location).wait_rollup()
 
 
+def clerk_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly memory of each large clerk and of the others, per server."""
+    return A.clerk_trend(_fleet(spark, location).memory_clerks())
+
+
+def disk_latency(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly operations, bytes and response times of each volume."""
+    return growth.disk_latency(read_feed(spark, location, "file_io_samples"), read_feed(spark, location, "db_files"))
+
+
+def wait_time_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Hourly wait time of each category that counts."""
+    return growth.wait_time_by_category(read_feed(spark, location, "wait_samples"), _fleet(spark, location).categorised_waits())
+
+
 def snapshot_buckets(spark: SparkSession, location: str) -> DataFrame:
     return A.snapshot_buckets(_fleet(spark, location).intervals())
 
@@ -316,3 +332,13 @@ def request_statement_text(spark: SparkSession, location: str) -> DataFrame:
 
 def long_or_blocking_sessions(spark: SparkSession, location: str) -> DataFrame:
     return V.long_or_blocking_sessions(read_feed(spark, location, "request_samples"))
+
+
+def blocking_chains(spark: SparkSession, location: str) -> DataFrame:
+    """Per activity sample, who holds up how many sessions."""
+    return blocking.blocking_chains(read_feed(spark, location, "request_samples"))
+
+
+def statement_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every statement with how often it was seen, executed and waiting."""
+    return V.statement_history(active_requests(spark, location))

@@ -45,6 +45,10 @@ _QUERIES = {
     "counter_series": S.COUNTER_SERIES,
     "counter_pair": S.COUNTER_PAIR,
     "stored_counter_rollup": S.COUNTER_ROLLUP,
+    "clerk_trend": S.CLERK_TREND,
+    "disk_latency": S.DISK_LATENCY,
+    "wait_time_by_category": S.WAIT_TIME_BY_CATEGORY,
+    "blocking_chains": S.BLOCKING_CHAINS,
 }
 
 

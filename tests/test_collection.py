@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import collection as C
+from fleetpulse.operators.retention import key_violations
 from fleetpulse.plans import landed
 from fleetpulse.schemas import RUN_FEEDS
-from tests.builders import health, ring
+from tests.builders import counters, health, ring
 from tests.conftest import data_dir
 
 T0 = "2026-05-04 10:00:12"
@@ -79,6 +80,20 @@ def test_clerk_share_threshold_is_exact(spark):
     assert got == [("s", "A"), ("s", "B"), ("t", "B"), ("t", "other")]
 
 
+def test_comments_around_health_records_are_allowed(spark):
+    # Made up for the test: well-formed documents with comments and instructions around the record.
+    good = health(10, 80)
+    records = [good + "<!-- end -->", f"<!-- a </Record> b -->\n{good} <?x y?>\n", good.replace("<SystemHealth>", "<!-- </Record> --><SystemHealth>")]
+    rows = ring(spark, [(f"s{i}", T0, "RING_BUFFER_SCHEDULER_MONITOR", 1, record) for i, record in enumerate(records)])
+    assert [(r.process_utilization, r.system_idle) for r in C.cpu_from_ring_buffer(rows).collect()] == [(10, 80)] * 3
+
+
+def test_keys_whose_names_join_alike_are_told_apart(spark):
+    raw = counters(spark, [("s", T0, "a|b", "c", "", 1, 65792), ("s", T0, "a", "b|c", "", 1, 65792), ("s", T0, "A ", "b|C", " ", 1, 65792)])
+    requests = spark.createDataFrame([], "server_id string, sample_time timestamp_ntz, session_id smallint")
+    assert [(r["item"], r["n_rows"]) for r in key_violations(raw, requests).collect()] == [("a|b|c|", 2)]
+
+
 def test_malformed_health_records_give_no_values(spark):
     good = health(10, 80)
     bad = [good + " trailing", good.replace("Record", "Other"), good + good, good[:-20], good + "<More/>"]

@@ -138,6 +138,28 @@ def test_names_that_differ_in_padding_keep_their_rows(spark):
     assert sorted((r.counter_name, r.v1) for r in ends) == [("Reads", 1), ("Reads  ", 2)]
 
 
+def test_first_and_base_values_come_from_names_with_the_same_padding(spark):
+    first, last = "2026-05-04 10:00:12", "2026-05-04 10:04:12"
+    values = {("Reads", ""): (10, 250), ("Reads  ", ""): (1000, 3400), ("Ratio", "x"): (1, 5), ("Ratio", "x "): (1, 9)}
+    rows = [("s", t, "SQLServer:Disk", n, i, v, 272696576) for (n, i), pair in values.items() for t, v in zip((first, last), pair, strict=True)]
+    bases = [("s", last, "SQLServer:Disk", "Ratio base ", i, v, 1073939712) for i, v in (("x", 70), ("x ", 40))]
+    raw = counters(spark, rows + bases)
+    catalogue = rules(spark, [("Disk", "", "Reads", None, True), ("Disk", "x", "Ratio", "Ratio base", True), ("Disk", "x", "Ratio base", None, True)])
+    history = raw.drop("received_time").selectExpr("*", "cntr_value + 1 as base_cntr_value")
+    intervals = I.snapshot_intervals(raw.select("server_id", "snapshot_time"), "2026-05-12 00:30:00")
+    ends = {(r.counter_name, r.instance_name): r for r in R.counter_endpoints(history, intervals, catalogue).collect()}
+    assert {k: (ends[k].v0, ends[k].b0, ends[k].v1) for k in values} == {k: (a, a + 1, b) for k, (a, b) in values.items()}
+    assert (ends["Ratio", "x"].b1, ends["Ratio", "x "].b1) == (70, 40)
+    rates = {r.cntr_value for r in R.counter_rate(R.counter_endpoints(history, intervals, catalogue)).where("counter_name = 'Reads'").collect()}
+    assert rates == {1.0, 10.0}
+
+
+def test_repeated_widths_are_reported_once(spark):
+    folder = data_dir("sf0.001")
+    for report in (landed.memory_report_widths, landed.counter_report_widths):
+        assert report(spark, folder, (5, 5)).count() == report(spark, folder, (5,)).count() > 0
+
+
 def test_each_width_equals_its_own_report(spark):
     folder = data_dir("sf0.001")
     for both, single in ((landed.memory_report_widths, landed.memory_report), (landed.counter_report_widths, landed.counter_report)):
