@@ -85,3 +85,35 @@ def _check_memory_streams(spark):
     )
     differing = expected - normalise(everything.collect())
     assert {row[2] for row in differing} == {dt.datetime(2026, 5, 4, 10, 25)}
+
+
+def test_repair_brings_the_report_up_to_date(spark):
+    """Made-up runs of which some land late: one inside an interval, one alone in its own, one exactly at an end."""
+    on_time_runs = made_up_memory(range(0, 12)) + made_up_memory(range(20, 40), late_minute=22)
+    alone = [r for r in made_up_memory([15], late_minute=15) if r[0] == "a"]
+    edge = dt.datetime(2026, 5, 4, 10, 35)
+    at_end = [("b", edge, edge + dt.timedelta(minutes=40), *r[3:]) for r in made_up_memory([60]) if r[0] == "b"]
+    work = tempfile.mkdtemp(prefix="fleetpulse-stream-", dir="/tmp")
+    job = IntervalReportStream(spark, os.path.join(work, "job"), "memory")
+
+    def deliver(rows):
+        land(spark, os.path.join(work, "landing"), rows)
+        start_interval_reports(job, os.path.join(work, "landing"), os.path.join(work, "job"), available_now=True).awaitTermination()
+
+    def whole_report(rows):
+        memory = spark.createDataFrame(rows, schemas.MEMORY_SAMPLES)
+        intervals = I.snapshot_intervals(memory.select("server_id", "snapshot_time"), "2026-05-12 00:30:00")
+        return normalise(R.memory_report(C.process_memory_snapshot(memory), intervals).collect())
+
+    deliver(on_time_runs)
+    ends = lambda rows: {(server, end.minute) for server, _, end, *_ in rows}
+    assert ends(normalise(job.repair().collect())) == {("a", 25), ("b", 25)}
+    deliver(alone + at_end)
+    job.drain()
+    stored = normalise(job.output().collect())
+    expected = whole_report(on_time_runs + alone + at_end)
+    assert stored != expected
+    replaced = normalise(job.repair().collect())
+    assert ends(replaced) == {("a", 20), ("b", 35), ("b", 40)}
+    assert normalise(job.output().collect()) == expected and replaced <= expected
+    assert job.repair().count() == 0 and normalise(job.output().collect()) == expected
