@@ -6,9 +6,11 @@ the assistant's own words carry training loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.tables import stored
+
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 #: Turns of one training example at most; longer dialogues continue in further parts.
 PART_TURNS = 512
@@ -19,6 +21,23 @@ def _plain(text):
     return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
 
 
+def ranked_turns(turns: DataFrame) -> DataFrame:
+    """The different turns of each dialogue, numbered from 0: `dialogue, rank, role, text`.
+
+    Turns are dealt over partitions in order, so that a dialogue of any length is numbered by many
+    tasks: each numbers its own stretch and adds the sizes of those before.
+    """
+    order = ["turn", "role", "text"]
+    said = turns.select(
+        F.struct("conv_id").alias("dialogue"), "turn", F.coalesce("role", F.lit("unknown")).alias("role"), _plain(F.col("text")).alias("text")
+    ).distinct()
+    placed = stored(said.repartitionByRange("dialogue", *order).withColumn("stretch", F.spark_partition_id()), "dialogue-turns")
+    earlier = Window.partitionBy("dialogue").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("dialogue", "stretch").count().select("dialogue", "stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("dialogue", "stretch").orderBy(*order)) - 1
+    return placed.withColumn("place", place).join(before, ["dialogue", "stretch"]).select("dialogue", (F.col("before") + F.col("place")).alias("rank"), "role", "text")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, context_role: str = "system") -> DataFrame:
     """One row per dialogue part and speaker.
 
@@ -29,21 +48,21 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, context_
 
     Turns of `context_role` stay system messages and get no row of their own. A repeated turn
     (all four columns equal) counts once. A null text is an empty turn, a null role the speaker
-    "unknown", a null turn number comes first; equal turn numbers follow role, then text. A
-    part holds the turns numbered `part_turns` * k and up, so no task gathers a long dialogue.
+    "unknown", a null turn number comes first; equal turn numbers follow role, then text.
+
+    A part holds `part_turns` turns, whatever their numbers. Later parts begin with the system
+    messages of the first one, and every speaker has a view of every part, also of those in which
+    they say nothing.
     """
-    turns = turns.select(
-        "conv_id",
-        F.floor(F.coalesce("turn", F.lit(0)) / part_turns).alias("part"),
-        F.struct(
-            F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("role"), _plain(F.col("text")).alias("text")
-        ).alias("said"),
-    )
-    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    speakers = F.array_sort(
-        F.array_distinct(F.transform(F.filter("said", lambda x: x["role"] != context_role), lambda x: x["role"]))
+    ranked = stored(ranked_turns(turns), "ranked-turns")
+    turn = F.struct("rank", "role", "text")
+    parts = ranked.groupBy("dialogue", F.floor(F.col("rank") / part_turns).alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("said"))
+    opening = (
+        ranked.where((F.col("role") == context_role) & (F.col("rank") < part_turns)).groupBy("dialogue").agg(F.sort_array(F.collect_list(turn)).alias("opening"))
     )
-    views = parts.select("*", F.explode(speakers).alias("speaker"))
+    speakers = ranked.where(F.col("role") != context_role).select("dialogue", F.col("role").alias("speaker")).distinct()
+    opened = F.when((F.col("part") > 0) & F.col("opening").isNotNull(), F.concat("opening", "said")).otherwise(F.col("said"))
+    views = parts.join(opening, "dialogue", "left").withColumn("said", opened).join(speakers, "dialogue").select("dialogue.conv_id", "part", "speaker", "said")
 
     def message(x):
         own, context = x["role"] == F.col("speaker"), x["role"] == context_role

@@ -102,11 +102,11 @@ def with_measures(docs: DataFrame) -> DataFrame:
 def _line_key(line: Column) -> Column:
     """Hash of a line without case, digits' values and runs of blanks.
 
-    Long lines made mostly of numbers are rows of data, which only their digits tell apart.
+    Lines made mostly of numbers are rows of data, which only their digits tell apart.
     """
     line = F.lower(F.regexp_replace(F.btrim(line), r"\s+", " "))
     plain = F.regexp_replace(line, r"(?<!\S)[^0-9\s]*+[0-9]\S*+", "")
-    data = (F.length(line) > 150) & (2 * F.length(plain) < F.length(line))
+    data = 2 * F.length(plain) < F.length(line)
     return F.xxhash64(F.when(data, line).otherwise(F.regexp_replace(line, "[0-9]+", "0")))
 
 

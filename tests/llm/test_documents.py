@@ -59,6 +59,17 @@ def test_long_notices_are_removed_but_near_copies_stay(spark):
     assert {r.doc_id for r in judged if r.kept} == set(range(30, 90))
 
 
+def test_rows_of_numbers_are_no_repeated_lines(spark):
+    """Made-up tables of readings, beside pages whose menu counts on."""
+    spelled = lambda n: str(n).translate(str.maketrans("0123456789", "abcdefghij"))
+    readings = ["\n".join(f"2021-03-{k % 28 + 1:02} {i}.{k} 10{i + k}" for k in range(60)) for i in range(40)]
+    pages = [f"Page {i} of 40, next page\n" + " ".join(f"w{spelled(i)}x{spelled(k)}" for k in range(60)) for i in range(40)]
+    docs = documents(spark, readings + pages).drop("kept").withColumn("text_key", F.xxhash64("text"))
+    judged = quality.judge(quality.with_measures(docs), quality.repeated_lines(docs)).collect()
+    assert {r.doc_id: r.removed_words for r in judged} == {i: 6 * (i >= 40) for i in range(80)}
+    assert all(r.kept for r in judged)
+
+
 def test_line_limit_follows_the_size_of_the_host(spark):
     spelled = lambda n: str(n).translate(str.maketrans("0123456789", "abcdefghij"))
     page = lambda i, line: f"{line}\n" + " ".join(f"w{spelled(i)}x{spelled(k)}" for k in range(60))
@@ -179,6 +190,23 @@ def test_every_speaker_gets_a_view(spark):
         assert {m.name for m in r.messages if m.role == "user"} == {"Ann", "Bob", "unknown"} - {r.speaker}
 
 
+def test_long_dialogues_are_cut_by_rank(spark):
+    """A made-up dialogue of 2,000 turns with sparse, equal and null numbers, and a speaker who says one thing."""
+    numbers = [None] * 300 + [7] * 300 + [1000 * k for k in range(8, 1408)]
+    rows = [(None, n, "Ann" if i % 2 else "Bob", f"said {i:04}") for i, n in enumerate(numbers)]
+    rows += [(None, None, "system", "Be kind."), (None, 10**7, "Cleo", "Bye")] + rows[:50]
+    found = perspectives.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4)).collect()
+    assert {(r.part, r.speaker) for r in found} == {(p, s) for p in range(4) for s in ("Ann", "Bob", "Cleo")} and len(found) == 12
+    for r in found:
+        own = [m for m in r.messages if m.train]
+        assert [r.rendered[m.start : m.end] for m in r.mask] == [m.content + perspectives.CLOSE for m in own]
+        assert [m.content for m in r.messages if m.role == "system"] == ["Be kind."]
+        assert len(own) == (r.part == 3 if r.speaker == "Cleo" else len(own))
+    ann = sorted((r for r in found if r.speaker == "Ann"), key=lambda r: r.part)
+    said = [m.content for r in ann for m in r.messages if m.content.startswith("said")]
+    assert len(said) == 2000 and said[600:] == [f"said {i:04}" for i in range(600, 2000)]
+
+
 # Made-up insults for the classifier to learn.
 def test_severity_on_held_out_documents(spark):
     rng = np.random.default_rng(3)
