@@ -27,8 +27,8 @@ MOST_WORDS = 4
 #: Pairs and triples are counted in 2^24 buckets each, kept in blocks of 2^16. Where a corpus fills
 #: them all, suffixes keep their four words: more is shuffled, and the result is the same.
 BUCKET_BITS, BLOCK_BITS = 24, 16
-#: Bytes of text that a task counts, and cuts into suffixes, at once.
-COUNT_BYTES, SUFFIX_BYTES = 1 << 22, 1 << 23
+#: Bytes of text that a task handles at once.
+STEP_BYTES = 1 << 22
 #: Words of the corpus for each partition of suffixes, and places from which on a pair is dealt out.
 PARTITION_WORDS = 1 << 21
 HOT_PLACES = PARTITION_WORDS // 8
@@ -66,6 +66,17 @@ class _Step:
         self.triples += 1 << BUCKET_BITS
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[_Step]:
+    for part in (part for batch in batches for part in by_bytes(batch, "text", STEP_BYTES)):
+        yield _Step(part)
+        pa.default_memory_pool().release_unused()  # workers stay, and other tasks need the memory
+
+
+def _set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bits at some places are set."""
+    return (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of two hashes, which wraps around."""
     x = (a ^ (b + np.uint64(0x9E3779B97F4A7C15) + (a << np.uint64(6)))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -77,8 +88,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 1 << BLOCK_BITS
     buckets = np.zeros(2 << BUCKET_BITS, np.uint32)
     names = ["lang", "word", "n", "block", "counts"]
-    for part in (part for batch in batches for part in by_bytes(batch, "text", COUNT_BYTES)):
-        step = _Step(part)
+    for step in _steps(batches):
         np.add.at(buckets, step.pairs[step.joined], 1)
         np.add.at(buckets, step.triples[:-1][step.joined[:-1] & step.joined[1:]], 1)
         found, n = np.unique(step.langs * len(step.names) + step.codes, return_counts=True)
@@ -94,7 +104,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _busy_buckets(counts: DataFrame, least: int, hot: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each bucket, whether its pairs or triples stand at `least` places or more, and at more than `hot`."""
+    """For each bucket a bit: whether its pairs or triples stand at `least` places or more, and at more than `hot`."""
     size = 1 << BLOCK_BITS
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +119,10 @@ def _busy_buckets(counts: DataFrame, least: int, hot: int) -> tuple[np.ndarray,
 
     blocks = counts.where("block is not null").select("block", "counts").repartition("block")
     found = blocks.mapInArrow(total, "block int, busy binary, hot binary").toArrow()  # two bits a bucket: 8 MB
-    flags = np.zeros((2, 2 << BUCKET_BITS >> BLOCK_BITS, size), dtype=bool)
+    flags = np.zeros((2, 2 << BUCKET_BITS >> BLOCK_BITS, size // 8), np.uint8)
     for i, name in enumerate(("busy", "hot")):
         for block, bits in zip(found["block"].to_pylist(), found[name].to_pylist(), strict=True):
-            flags[i, block] = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
+            flags[i, block] = np.frombuffer(bits, np.uint8)
     return flags[0].ravel(), flags[1].ravel()
 
 
@@ -122,8 +132,8 @@ def _suffixes(step: _Step, busy: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
     `open` says that the suffixes of a leading pair are dealt out over several partitions.
     """
     none = np.zeros(MOST_WORDS, dtype=bool)
-    pair = np.concatenate([step.joined & busy[step.pairs], none])
-    triple = np.concatenate([busy[step.triples], none])
+    pair = np.concatenate([step.joined & _set(busy, step.pairs), none])
+    triple = np.concatenate([_set(busy, step.triples), none])
     at = np.flatnonzero(pair)
     codes = np.full((len(at), MOST_WORDS), -1, np.int64)
     reached = np.ones(len(at), dtype=bool)
@@ -140,7 +150,7 @@ def _suffixes(step: _Step, busy: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
     first = np.flatnonzero(new)
     n = np.diff(np.append(first, len(at)))
     chosen = order[first]
-    columns = [step.lang_names.take(pa.array(step.langs[at[chosen]])), _joined(step.names, codes[chosen]), pa.array(n), pa.array(hot[step.pairs[at[chosen]]])]
+    columns = [step.lang_names.take(pa.array(step.langs[at[chosen]])), _joined(step.names, codes[chosen]), pa.array(n), pa.array(_set(hot, step.pairs[at[chosen]]))]
     return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n", "open"])
 
 
@@ -220,8 +230,8 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     flags = spark.sparkContext.broadcast(_busy_buckets(counted, least, hot))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in by_bytes(batch, "text", SUFFIX_BYTES)):
-            yield _suffixes(_Step(part), *flags.value)
+        for step in _steps(batches):
+            yield _suffixes(step, *flags.value)
 
     route = F.when(F.col("open"), F.col("phrase")).otherwise(F.substring_index("phrase", " ", 2))
     found = (
