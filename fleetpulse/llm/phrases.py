@@ -27,8 +27,8 @@ MOST_WORDS = 4
 #: Pairs and triples are counted in 2^24 buckets each, kept in blocks of 2^16. Where a corpus fills
 #: them all, suffixes keep their four words: more is shuffled, and the result is the same.
 BUCKET_BITS, BLOCK_BITS = 24, 16
-#: Bytes of text that a task handles at once.
-STEP_BYTES = 1 << 22
+#: Bytes of text that a task handles at once, and counts that it holds before it passes them on.
+STEP_BYTES, HELD_ROWS = 1 << 21, 1 << 20
 #: Words of the corpus for each partition of suffixes, and places from which on a pair is dealt out.
 PARTITION_WORDS = 1 << 21
 HOT_PLACES = PARTITION_WORDS // 8
@@ -72,6 +72,27 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[_Step]:
         pa.default_memory_pool().release_unused()  # workers stay, and other tasks need the memory
 
 
+def _merged(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts `n` by `keys`, added up over the steps of a task as far as memory allows."""
+    held, rows = [], 0
+
+    def merge() -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+    for batch in batches:
+        held.append(batch.select([*keys, "n"]))
+        rows += batch.num_rows
+        if rows > HELD_ROWS:
+            table = merge()
+            held, rows = table.to_batches(), table.num_rows
+            if rows > HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from merge().to_batches()
+
+
 def _set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the bits at some places are set."""
     return (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
@@ -88,13 +109,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 1 << BLOCK_BITS
     buckets = np.zeros(2 << BUCKET_BITS, np.uint32)
     names = ["lang", "word", "n", "block", "counts"]
-    for step in _steps(batches):
-        np.add.at(buckets, step.pairs[step.joined], 1)
-        np.add.at(buckets, step.triples[:-1][step.joined[:-1] & step.joined[1:]], 1)
-        found, n = np.unique(step.langs * len(step.names) + step.codes, return_counts=True)
-        lang, word = np.divmod(found, max(1, len(step.names)))
-        none = [pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())]
-        yield pa.RecordBatch.from_arrays([step.lang_names.take(pa.array(lang)), step.names.take(pa.array(word)), pa.array(n), *none], names)
+
+    def words() -> Iterator[pa.RecordBatch]:
+        for step in _steps(batches):
+            np.add.at(buckets, step.pairs[step.joined], 1)
+            np.add.at(buckets, step.triples[:-1][step.joined[:-1] & step.joined[1:]], 1)
+            found, n = np.unique(step.langs * len(step.names) + step.codes, return_counts=True)
+            lang, word = np.divmod(found, max(1, len(step.names)))
+            yield pa.RecordBatch.from_arrays([step.lang_names.take(pa.array(lang)), step.names.take(pa.array(word)), pa.array(n)], names[:3])
+
+    for batch in _merged(words(), ["lang", "word"]):
+        none = [pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *none], names)
     for block, counts in enumerate(buckets.reshape(-1, size)):
         if most := int(counts.max()):
             narrow = counts.astype(np.min_scalar_type(most)).tobytes()
@@ -230,12 +256,12 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     flags = spark.sparkContext.broadcast(_busy_buckets(counted, least, hot))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in _steps(batches):
-            yield _suffixes(step, *flags.value)
+        found = (_suffixes(step, *flags.value) for step in _steps(batches))
+        return _merged(found, ["lang", "phrase", "open"])
 
     route = F.when(F.col("open"), F.col("phrase")).otherwise(F.substring_index("phrase", " ", 2))
     found = (
-        texts.mapInArrow(suffixes, "lang string, phrase string, n long, open boolean")
+        texts.mapInArrow(suffixes, "lang string, phrase string, open boolean, n long")
         .repartition(1 + total // PARTITION_WORDS, "lang", route)
         .mapInArrow(lambda batches: _frequent(batches, least), "lang string, phrase string, words int, n long")
         .groupBy("lang", "phrase", "words")
