@@ -24,11 +24,11 @@ from fleetpulse.llm.tables import stored
 from fleetpulse.llm.words import by_bytes, split_bytes, text_bytes
 
 MOST_WORDS = 4
-#: Pairs and triples are counted in 2^24 buckets each, kept in blocks of 2^16. Where a corpus fills
+#: Pairs and triples are counted in 2^23 buckets each, kept in blocks of 2^16. Where a corpus fills
 #: them all, suffixes keep their four words: more is shuffled, and the result is the same.
-BUCKET_BITS, BLOCK_BITS = 24, 16
+BUCKET_BITS, BLOCK_BITS = 23, 16
 #: Bytes of text that a task handles at once, and counts that it holds before it passes them on.
-STEP_BYTES, HELD_ROWS = 1 << 21, 1 << 20
+STEP_BYTES, HELD_ROWS = 1 << 21, 1 << 19
 #: Words of the corpus for each partition of suffixes, and places from which on a pair is dealt out.
 PARTITION_WORDS = 1 << 21
 HOT_PLACES = PARTITION_WORDS // 8
@@ -144,7 +144,7 @@ def _busy_buckets(counts: DataFrame, least: int, hot: int) -> tuple[np.ndarray,
         yield pa.RecordBatch.from_arrays(columns, ["block", "busy", "hot"])
 
     blocks = counts.where("block is not null").select("block", "counts").repartition("block")
-    found = blocks.mapInArrow(total, "block int, busy binary, hot binary").toArrow()  # two bits a bucket: 8 MB
+    found = blocks.mapInArrow(total, "block int, busy binary, hot binary").toArrow()  # two bits a bucket: 4 MB
     flags = np.zeros((2, 2 << BUCKET_BITS >> BLOCK_BITS, size // 8), np.uint8)
     for i, name in enumerate(("busy", "hot")):
         for block, bits in zip(found["block"].to_pylist(), found[name].to_pylist(), strict=True):
