@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by form. These seeds show
 which words come before and after identifiers. Patterns (a word on one side) and instances (a
-number in the text) form a graph whose scores are worked out in rounds: a pattern is as good
-as the instances it meets, an instance as good as its patterns. Numbers of unusual form that
-good patterns surround are identifiers too.
+number or a written-out address in the text) form a graph whose scores are worked out in rounds:
+a pattern is as good as the instances it meets, an instance as good as its patterns. Instances of
+unusual form that good patterns surround are identifiers too, and seeds of further patterns.
 """
 
 from __future__ import annotations
@@ -22,14 +22,21 @@ KINDS = ("email", "ip", "card", "phone")
 # Leftmost longest matches in linear time: a match starts where its run of characters does, or
 # where the match before it ended, and runs are never tried again from their middle.
 _LOCAL = "[A-Za-z0-9._%+-]"
+_HOST = "[A-Za-z0-9-]++"
 _FORMS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "number": r"(?<![0-9A-Za-z])[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)*+",
+    # Such as "name (at) host.com" or "name at host dot com".
+    "address": rf"(?<!{_LOCAL}){_LOCAL}++(?: ?[(\[]at[)\]] ?{_HOST}(?:(?: ?[(\[]dot[)\]] ?| dot |\.){_HOST})++| at {_HOST}(?: dot {_HOST})++)",
 }
-_NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "number": "[0-9]"}
+_NEEDED = {
+    "email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "number": "[0-9]", "address": r"[(\[ ]at[)\] ]",
+}
+#: Forms whose matches are identifiers only where their surroundings say so.
+_UNSURE = ("number", "address")
 _CONTEXT = 60
 
 
@@ -66,7 +73,8 @@ def occurrences(docs: DataFrame) -> DataFrame:
     """Every match of every form: `row, doc_id, text_key, kind, found, start, end, base` and the words around it.
 
     Places are code points, the end exclusive. `base` says whether the match is an identifier
-    by its form; of the other matches, those of kind "number" that touch no identifier stay.
+    by its form; of the other matches, numbers and written-out addresses that touch no identifier
+    stay. A neighbouring word that is too long for the context counts as none.
     """
     text = F.col("text")
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"))
@@ -81,8 +89,9 @@ def occurrences(docs: DataFrame) -> DataFrame:
             i.alias("i"),
             m.alias("found"),
             F.length(gaps[i]).alias("gap"),
-            F.right(gaps[i], F.lit(_CONTEXT)).alias("before"),
-            F.left(gaps[i + 1], F.lit(_CONTEXT)).alias("after"),
+            # The added blank shows whether a word is whole.
+            F.right(F.concat(F.lit(" "), gaps[i]), F.lit(_CONTEXT)).alias("before"),
+            F.left(F.concat(gaps[i + 1], F.lit(" ")), F.lit(_CONTEXT)).alias("after"),
         )
         # A lone digit is no card number; most of them fall out here.
         found = F.transform(f"_m_{kind}", part)
@@ -97,45 +106,61 @@ def occurrences(docs: DataFrame) -> DataFrame:
         found.withColumn("end", end)
         .withColumn("start", F.col("end") - F.length("found"))
         .withColumn("base", _valid(F.col("kind"), F.col("found")))
-        .where("base or kind = 'number'")
+        .where(F.col("base") | F.col("kind").isin(*_UNSURE))
     )
-    by_start = Window.partitionBy("row").orderBy("start")
-    covered = F.max(F.when(F.col("base"), F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))
-    following = F.min(F.when(F.col("base"), F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing))
+    # Both look back, as a growing frame is summed up once and a shrinking one again for each row.
+    so_far = lambda order: Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    covered = F.max(F.when(F.col("base"), F.col("end"))).over(so_far(F.col("start")))
+    following = F.min(F.when(F.col("base"), F.col("start"))).over(so_far(F.col("start").desc()))
     free = (F.coalesce(covered, F.lit(0)) <= F.col("start")) & (F.coalesce(following, F.col("end")) >= F.col("end"))
     word = lambda text, pattern: F.lower(F.regexp_extract(text, pattern, 1))
     return (
         found.withColumn("free", free)
-        .where("base or free and length(regexp_replace(found, '[^0-9]', '')) between 7 and 19")
+        .where(F.col("base") | F.col("free") & ((F.col("kind") == "address") | F.length(_digits(F.col("found"))).between(7, 19)))
         .select(
             "row", "doc_id", "text_key", "kind", "found", "start", "end", "base",
-            word(F.col("before"), r"(\S+)\s*$").alias("before"),
-            word(F.col("after"), r"^\s*(\S+)").alias("after"),
+            word(F.col("before"), r"\s(\S+)\s*$").alias("before"),
+            word(F.col("after"), r"^\s*(\S+)\s").alias("after"),
         )
     )
 
 
-def discover(found: DataFrame, min_seeds: int = 5, min_score: float = 0.8, tolerance: float = 1e-3) -> DataFrame:
-    """Numbers that patterns mark as identifiers: `found, kind`.
+def discover(found: DataFrame, **options) -> DataFrame:
+    """Numbers and written-out addresses that patterns mark as identifiers: `found, kind`.
 
-    A pattern is a word before or after; it needs `min_seeds` different seeds of a kind. Its
-    score is the mean score of its instances, with one bad instance added; an instance's score
-    is the mean over its patterns, where words without enough seeds count nothing. Rounds go on
-    until the scores are within about `tolerance` of where they lead. Instances pass at `min_score`.
+    Those found are seeds of the next generation of patterns, until one finds nothing new.
+    E-mail addresses and numbers have patterns of their own. `options` go to `score`.
     """
+    form = F.when(F.col("kind").isin("email", "address"), "address").otherwise("number")
     sides = F.array(
-        *(F.when(F.col(side) != "", F.concat(F.lit(f"{side} "), F.col(side))) for side in ("before", "after"))
+        *(F.when(F.col(side) != "", F.concat_ws(" ", form, F.lit(side), side)) for side in ("before", "after"))
     )
-    numeric = found.where("kind != 'email'")
     edges = stored(
-        numeric.select("found", F.when(F.col("base"), F.col("kind")).alias("seed"), F.explode(F.array_compact(sides)).alias("pattern")).distinct(),
+        found.select("found", F.when(F.col("base"), F.col("kind")).alias("seed"), F.explode(F.array_compact(sides)).alias("pattern")).distinct(),
         "identifier-patterns",
     )
-    kinds = KINDS[1:]
-    scores = {k: f"score_{k}" for k in kinds}
-    enough = {k: F.col(f"seeds_{k}") >= min_seeds for k in kinds}
+    known = None
+    while True:
+        new = stored(score(edges, **options), "discovered")
+        if new.isEmpty():
+            return new if known is None else known
+        known = new if known is None else known.union(new)
+        seeds = edges.join(new, "found", "left").select("found", F.coalesce("seed", "kind").alias("seed"), "pattern")
+        edges = stored(seeds, "identifier-patterns")
+
+
+def score(edges: DataFrame, min_seeds: int = 5, min_score: float = 0.8, tolerance: float = 1e-3) -> DataFrame:
+    """Instances without a `seed` kind that pass by their patterns: `found, kind`.
+
+    `edges` are distinct `found, seed, pattern`. A pattern needs `min_seeds` different seeds of a
+    kind. Its score is the mean score of its instances, with one bad instance added; an instance's
+    score is the mean over its patterns, where words without enough seeds count nothing. Rounds go
+    on until the scores are within about `tolerance` of where they lead. Instances pass at `min_score`.
+    """
+    scores = {k: f"score_{k}" for k in KINDS}
+    enough = {k: F.col(f"seeds_{k}") >= min_seeds for k in KINDS}
     counted = edges.groupBy("pattern").agg(
-        F.count("*").alias("n"), F.count("seed").alias("seeds"), *(F.count_if(F.col("seed") == k).alias(f"seeds_{k}") for k in kinds)
+        F.count("*").alias("n"), F.count("seed").alias("seeds"), *(F.count_if(F.col("seed") == k).alias(f"seeds_{k}") for k in KINDS)
     ).where(reduce(lambda a, b: a | b, enough.values()))
     # The score that a pattern ends with if its other instances have no other pattern.
     start = {s: F.when(enough[k], F.col(f"seeds_{k}") / (F.col("seeds") + 1)).otherwise(0.0) for k, s in scores.items()}
@@ -166,19 +191,34 @@ def discover(found: DataFrame, min_seeds: int = 5, min_score: float = 0.8, toler
 def find_identifiers(docs: DataFrame, **options) -> DataFrame:
     """Per document with identifiers (`doc_id`, `text_key`): `spans`, sorted by kind and start.
 
-    A span has `rank` (of its kind), `start`, `end`, `kind` and `base`, which is false for those
-    that only their surroundings gave away. `options` go to `discover`. A null or empty text
-    has none; repeated rows share one entry.
+    A span has `rank` (of its kind), `start`, `end`, `kind`, `base`, which is false for those
+    that only their surroundings gave away, and `reached`, the furthest end of the spans before it
+    in the text. `options` go to `discover`. A null or empty text has none; repeated rows share one
+    entry.
     """
     found = stored(occurrences(docs), "identifiers")
-    new = (
-        found.where("not base").drop("kind").join(discover(found, **options), "found")
-    )
+    new = found.where("not base").drop("kind").join(discover(found, **options), "found")
     columns = ["doc_id", "text_key", "kind", "start", "end", "base"]
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank")
-    span = F.struct(rank, "start", "end", "kind", "base")
-    every = found.where("base").select(*columns).union(new.select(*columns))
-    return every.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    before = Window.partitionBy("doc_id", "text_key").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    every = found.where("base").select(*columns).union(new.select(*columns)).distinct()
+    every = every.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+    span = F.struct(rank, "start", "end", "kind", "base", "reached")
+    return every.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+
+
+#: Code points of the pieces in which a text is looked up.
+_PIECE = 256
+
+
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from `start` to `end` of a text in pieces; empty if there are none."""
+    first, last = (start / _PIECE).cast("int"), ((end - 1) / _PIECE).cast("int")
+    at, until = (start % _PIECE).cast("int"), ((end - 1) % _PIECE + 1).cast("int")
+    one = F.substring(F.get(pieces, first), at + 1, until - at)
+    middle = F.array_join(F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    several = F.concat(F.substring(F.get(pieces, first), at + 1, F.lit(_PIECE)), middle, F.left(F.get(pieces, last), until))
+    return F.when(end <= start, "").when(first == last, one).otherwise(several)
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -186,18 +226,17 @@ def redact(text: Column, spans: Column) -> Column:
 
     Where identifiers overlap, the one that starts first hides the rest of its characters.
     """
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-
-    def step(done, s):
-        kept = F.when(s["start"] > done["at"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))).otherwise("")
-        tag = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        seen = s["end"] <= done["at"]
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(seen, done["out"]).otherwise(F.concat(done["out"], kept, tag)).alias("out"),
-        )
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    shown = F.transform(
+        F.filter(spans, lambda s: s["end"] > s["reached"]), lambda s: F.struct(*(s[c].alias(c) for c in ("start", "end", "kind", "reached")))
+    )
+    tag = lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+
+    def redacted(pieces):
+        parts = F.transform(F.array_sort(shown), lambda s: F.concat(_between(pieces, s["reached"], s["start"]), tag(s)))
+        rest = _between(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.concat(F.array_join(parts, ""), rest)
 
-    done = F.aggregate(by_start, state, step)
-    rest = F.substring(text, (done["at"] + 1).cast("int"), F.length(text))
-    return F.when(spans.isNull(), text).otherwise(F.concat(done["out"], rest))
+    # As an array's only element, the pieces are cut once for all spans.
+    whole = F.transform(F.array(pieces), redacted)[0]
+    return F.when(F.size(spans) > 0, whole).otherwise(text)

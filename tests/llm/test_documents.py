@@ -112,6 +112,40 @@ def test_context_discovers_more_numbers_than_it_has_seeds(spark):
     assert found == set(range(300))
 
 
+# Numbers and addresses are made up for the test.
+def test_found_numbers_are_seeds_of_further_patterns(spark):
+    first = [f"please ring +49 30 1234{i:04d}" for i in range(40)]
+    second = [f"please ring 030 555 {i:04d}" for i in range(20)] + [f"fax 030 555 {i:04d}" for i in range(20)]
+    docs = documents(spark, [*first, *second, "fax 040 777 1234", "built in 1234 5678"])
+    assert {r.doc_id for r in identifiers.find_identifiers(docs).collect()} == set(range(81))
+
+
+def test_addresses_written_out(spark):
+    seeds = [f"write to person{i}@example.org today" for i in range(40)]
+    docs = documents(spark, [*seeds, "write to jo.doe (at) example dot org today", "look at this dot here", "write to 1234 5678 today"])
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in identifiers.find_identifiers(docs).collect()}
+    assert set(found) == set(range(41)) and found[40] == [("email", 9, 36)]
+
+
+def test_redaction_equals_replacing_one_by_one(spark):
+    """Overlapping spans at random places of long texts."""
+    rng = np.random.default_rng(3)
+    rows, expected = [], []
+    for n in (1, 255, 256, 257, 512, 5000):
+        text = "".join(rng.choice(list("ab 😀é\n"), n))
+        starts = sorted(rng.integers(0, n, 12).tolist())
+        spans, out, at = [], "", 0
+        for start, end in sorted({(a, min(n, a + int(rng.integers(1, 300)))) for a in starts}):
+            spans.append((start, end, "ip", at))
+            if end > at:
+                out, at = out + text[at:start] + "[IP]", end
+        rows.append((text, spans))
+        expected.append(out + text[at:])
+    rows += [("as it is", None), ("as it is", []), (None, None)]
+    docs = spark.createDataFrame(rows, "text string, spans array<struct<start:long,end:long,kind:string,reached:long>>")
+    assert [r[0] for r in docs.select(identifiers.redact(F.col("text"), F.col("spans"))).collect()] == [*expected, "as it is", "as it is", None]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = [[f"w{rng.integers(400)}" for _ in range(120)] for _ in range(12)]
