@@ -76,6 +76,11 @@ def export_reports(spark: SparkSession, location: str, output_type: str = "csv",
     return export_reports_to(LandedFleet(spark, location, DEFAULT_AS_OF), folder, output_type, minutes)
 
 
+def export_reports_xml(spark: SparkSession, location: str) -> DataFrame:
+    """Export the five reports of a landing folder as XML; rows written per file."""
+    return export_reports(spark, location, "xml")
+
+
 def export_memory_csv(spark: SparkSession, location: str) -> DataFrame:
     """Write the hourly memory report as CSV and return its data lines as written."""
     rollup = LandedFleet(spark, location).memory_rollup()

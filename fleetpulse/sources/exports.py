@@ -4,6 +4,9 @@ CSV exports carry a header line per file, every field in double quotes, times as
 ``dd/MM/yyyy HH:mm:ss``, integers as plain digits and non-integer numbers with a decimal
 comma; NULL is written as an empty field. ``read_report_csv`` reverses all of this, restoring
 quoted empty strings as ``''`` rather than NULL.
+
+XML exports have one ``row`` element per row under ``rows``, with one child per column. NULL has no
+child, empty text an empty one. Times are ISO 8601, numbers have a decimal point.
 """
 
 from __future__ import annotations
@@ -102,17 +105,38 @@ def export_csv(df: DataFrame, path: str, report: str | None = None) -> None:
     )
 
 
+def xml_text(df: DataFrame) -> DataFrame:
+    """Every column as the text of its XML element, NULL kept.
+
+    Characters that XML has no way to write become U+FFFD.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        t = field.dataType
+        if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
+            text = F.rtrim(F.rtrim(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("0")), F.lit("."))
+        elif isinstance(t, (T.DoubleType, T.FloatType)):
+            text = F.replace(_number_text(c), F.lit(","), F.lit("."))
+        elif isinstance(t, T.StringType):
+            text = F.regexp_replace(c, r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", "\uFFFD")
+        else:
+            text = c.cast("string")
+        cols.append(text.alias(field.name))
+    return df.select(*cols)
+
+
 def export_xml(df: DataFrame, path: str) -> None:
     """Write ``df`` as row XML (``<rows><row>...</row></rows>``) with our column names."""
-    export_text(df).write.format("xml").option("rowTag", "row").option("rootTag", "rows").save(path)
+    xml_text(df).write.format("xml").option("rowTag", "row").option("rootTag", "rows").save(path)
 
 
 def read_export_xml(spark: SparkSession, path: str, report: str) -> DataFrame:
     """Read an XML export back into the report's typed columns."""
     schema = columns(REPORT_SCHEMAS[report])
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.format("xml").option("rowTag", "row").schema(text_schema).load(path)
-    return _typed(raw.select(*[F.coalesce(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields]), schema)
+    raw = spark.read.format("xml").option("rowTag", "row").option("ignoreSurroundingSpaces", False).schema(text_schema).load(path)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def exported_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
