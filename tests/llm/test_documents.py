@@ -193,6 +193,18 @@ def test_merkle_roots_and_edits(spark):
     assert [[tuple(e) for e in r.at] for r in trees.collect()] == [[], [(1, 0)]]
 
 
+def test_unchanged_half_of_a_text_is_seen(spark):
+    """Made-up texts without sentence marks: different words, one repeated word, no blanks."""
+    rng = np.random.default_rng(9)
+    word = lambda: "".join(rng.choice(list("abdeklnorst"), int(rng.integers(2, 9))))
+    texts = [" ".join(word() for _ in range(n)) for n in (60, 400, 5000)] + ["Orre " * 50, "".join(word() for _ in range(300))]
+    rows = [(t, t[: (len(t) + 1) // 2] + "Z" * (len(t) // 2), "0123 456 " * 40) for t in texts]
+    docs = spark.createDataFrame(rows, "text string, half string, unlike string")
+    for r in merkle.compare_versions(docs, "text", {"half": "half", "unlike": "unlike"}).collect():
+        assert 0.2 < r.near_half < 1 and r.near_unlike == 0
+        assert [tuple(b) for b in r.half_branches] == [(0, 0)]
+
+
 @pytest.mark.parametrize("n", [0, 1, 50, 1003])
 def test_shards_are_exact_and_gapless(spark, n):
     rows = spark.range(n).selectExpr("id", "'x' as shard", "cast(null as int) as empty").repartition(5)
