@@ -1,7 +1,8 @@
 """Column expressions shared by the operators: time buckets, integer averages, name keys, text."""
 
 from fleetpulse.functions.aggregates import int_div, integer_average
-from fleetpulse.functions.text import logical_disk, name_key, utf16_slice, utf16_units
+from fleetpulse.functions.partitions import placed
+from fleetpulse.functions.text import logical_disk, name_key, padded, unpadded, utf16_slice, utf16_units
 from fleetpulse.functions.time import (
     BUCKET_ORIGIN,
     as_datetime,
@@ -21,7 +22,10 @@ __all__ = [
     "logical_disk",
     "name_key",
     "ntz",
+    "padded",
+    "placed",
     "units_since_origin",
+    "unpadded",
     "utf16_slice",
     "utf16_units",
 ]

@@ -101,3 +101,20 @@ def test_malformed_health_records_give_no_values(spark):
     rows = ring(spark, [(f"s{i}", t, "RING_BUFFER_SCHEDULER_MONITOR", 1, record) for i, record in enumerate([good, *bad])])
     found = {r.server_id: (r.process_utilization, r.system_idle) for r in C.cpu_from_ring_buffer(rows).collect()}
     assert found == {"s0": (10, 80)} | {f"s{i}": (None, None) for i in range(1, 6)}
+
+
+def test_samples_are_placed_by_run_before_copies_go(spark):
+    """No task gathers the distinct rows of a whole input file, which may unpack to gigabytes."""
+    folder = data_dir("sf0.001")
+    for name in ("read_samples", "wait_stats_snapshot", "key_violations", "select_counters"):
+        plan = getattr(landed, name)(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+        before_placing = plan.split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
+        assert "Aggregate" not in before_placing, name
+
+
+def test_padding_survives_removing_copies(spark, tmp_path):
+    row = ("a", T0, "Object  ", " Counter", "", 1, 65792)
+    other = ("a", T0, "Object", " Counter", "  ", 1, 65792)
+    counters(spark, [row, row, other]).write.parquet(str(tmp_path / "counter_samples.parquet"))
+    got = landed.read_samples(spark, str(tmp_path)).select("object_name", "counter_name", "instance_name").collect()
+    assert sorted(map(tuple, got)) == [("Object", " Counter", "  "), ("Object  ", " Counter", "")]
