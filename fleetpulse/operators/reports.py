@@ -7,13 +7,13 @@ so each report shuffles its history once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key
-from fleetpulse.operators.collection import with_matching_rule
+from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key, padded, unpadded
+from fleetpulse.operators.collection import NAMES, with_matching_rule
 from fleetpulse.schemas import AVERAGE_NUMERATOR, BASE_COUNTER, BULK_COUNT, POINT_VALUE, RATIO_NUMERATOR
 
 MEMORY_REPORT_NAME = "process memory"
@@ -87,18 +87,12 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     t = F.col("snapshot_time")
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
     iv = _intervals_of_width(intervals, width).select(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time")
-    rows = (
-        _with_interval_key(history, width)
-        .join(iv, INTERVAL)
-        .where((t == first) | (t == last))
-        .withColumn("object_key", F.rtrim("object_name"))
-        .withColumn("counter_key", F.rtrim("counter_name"))
-        .withColumn("instance_key", F.rtrim("instance_name"))
-    )
-    at_last = F.struct("object_name", "counter_name", "instance_name", "cntr_type", "cntr_value")
-    at_first = F.struct(_padding().alias("padding"), "cntr_value", "base_cntr_value")
+    rows = _with_interval_key(unpadded(history, NAMES), width).join(iv, INTERVAL).where((t == first) | (t == last))
+    lengths = [f"{c}_length" for c in NAMES]
+    at_last = F.struct(*lengths, "cntr_type", "cntr_value")
+    at_first = F.struct(*lengths, "cntr_value", "base_cntr_value")
     series = (
-        rows.groupBy(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", "object_key", "counter_key", "instance_key")
+        rows.groupBy(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", *NAMES)
         .agg(
             F.collect_list(F.when(t == last, at_last)).alias("at_last"),
             F.collect_list(F.when(t == first, at_first)).alias("at_first"),
@@ -106,50 +100,45 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         # Names that differ only in padding are rows of their own.
         .select("*", F.explode("at_last").alias("l"))
         .select(
-            *INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", "object_key", "instance_key",
-            F.col("l.object_name").alias("object_name"),
-            F.col("l.counter_name").alias("counter_name"),
-            F.col("l.instance_name").alias("instance_name"),
+            *INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", *NAMES,
+            *(F.col(f"l.{c}").alias(c) for c in lengths),
             F.col("l.cntr_type").alias("cntr_type"),
             F.col("l.cntr_value").alias("v1"),
             "at_first",
         )
-        .withColumn("_first", _same_padding("at_first", lambda r: r["padding"] == _padding(), "cntr_value", "base_cntr_value"))
+        .withColumn("_first", _same_padding("at_first", lengths, "cntr_value", "base_cntr_value"))
         .withColumns({"v0": F.col("_first.cntr_value"), "b0": F.col("_first.base_cntr_value")})
         .drop("at_first", "_first")
     )
     ruled = with_matching_rule(series, rules, enabled_only=False)
-    same_object = Window.partitionBy(*INTERVAL, "object_key", "instance_key")
-    base = F.struct(name_key("counter_name").alias("key"), "object_name", "instance_name", F.col("v1").alias("v"))
+    same_object = Window.partitionBy(*INTERVAL, "object_name", "instance_name")
+    base = F.struct(name_key("counter_name").alias("key"), "object_name_length", "instance_name_length", F.col("v1").alias("v"))
     bases = F.collect_list(F.when(F.col("cntr_type") == BASE_COUNTER, base)).over(same_object)
     base_key = name_key("base_counter_name")
-    own = lambda b: (b["object_name"] == F.col("object_name")) & (b["instance_name"] == F.col("instance_name"))
-    b1 = _same_padding(F.filter(bases, lambda b: b["key"] == base_key), own, "v")["v"]
-    return ruled.select(
+    b1 = _same_padding(F.filter(bases, lambda b: b["key"] == base_key), ["object_name_length", "instance_name_length"], "v")["v"]
+    valued = ruled.withColumns({
+        "b1": F.when(F.col("base_counter_name").isNotNull(), b1),
+        "dt": boundaries_between(first, last, "SECOND"),
+    })
+    return padded(valued, NAMES).select(
         "server_id",
         "interval_start",
         "interval_end",
-        "object_name",
-        "counter_name",
-        "instance_name",
+        *NAMES,
         "cntr_type",
         "rule_object_name",
         "v1",
         "v0",
         "b0",
-        F.when(F.col("base_counter_name").isNotNull(), b1).alias("b1"),
-        boundaries_between(first, last, "SECOND").alias("dt"),
+        "b1",
+        "dt",
     )
 
 
-def _padding() -> Column:
-    """What tells names apart that are equal without their trailing spaces."""
-    return F.struct(*(F.length(c).alias(c) for c in ("object_name", "counter_name", "instance_name")))
-
-
-def _same_padding(rows: Column | str, same: Callable[[Column], Column], *values: str) -> Column:
-    """The ``values`` of a row for which ``same`` holds, else of the one with the greatest values."""
-    ranked = F.transform(rows, lambda r: F.struct(same(r).alias("same"), *(r[v].alias(v) for v in values)))
+def _same_padding(rows: Column | str, lengths: list[str], *values: str) -> Column:
+    """The ``values`` of a row whose names have the same ``lengths``, else of the one with the greatest values."""
+    alike = lambda r: reduce(Column.__and__, [r[c] == F.col(c) for c in lengths])
+    ranked = F.transform(rows, lambda r: F.struct(alike(r).alias("same"), *(r[v].alias(v) for v in values)))
     return F.array_max(ranked)
 
 
@@ -201,7 +190,7 @@ def reported_value() -> Column:
     )
 
 
-def _report_columns(endpoints: DataFrame, value: Column) -> DataFrame:
+def _report_columns(endpoints: DataFrame, value: Column, *more: str) -> DataFrame:
     return endpoints.select(
         "server_id",
         F.col("interval_end").alias("report_time"),
@@ -209,6 +198,7 @@ def _report_columns(endpoints: DataFrame, value: Column) -> DataFrame:
         F.trim(F.coalesce("instance_name", F.lit(""))).alias("instance_name"),
         F.trim("counter_name").alias("counter_name"),
         value.alias("cntr_value"),
+        *more,
     )
 
 
@@ -249,10 +239,12 @@ def counter_report(endpoints: DataFrame, width: int = 5) -> DataFrame:
     """
     reportable = endpoints.where(is_batch_response() | F.col("cntr_type").isin(*REPORTED_TYPES))
     return (
-        _report_columns(reportable, reported_value())
+        # Equal rows are of one interval, by which the endpoints are placed already.
+        _report_columns(reportable, reported_value(), "interval_start")
+        .distinct()
+        .drop("interval_start")
         .withColumn("report_name", F.lit(COUNTER_REPORT_NAME))
         .withColumn("report_time_interval_minutes", F.lit(width).cast("smallint"))
-        .distinct()
     )
 
 
