@@ -95,9 +95,10 @@ class IntervalReportStream:
         # On-time rows arrive by their bucket's end plus the lateness; one more width covers a
         # run exactly on the last closing bucket's end.
         reach = _dt.timedelta(minutes=2 * self.width + self.lateness)
-        first_day = None if lo is None else lo.date()
-        last_day = None if hi is None else (hi + reach).date()
-        staged = {feed: self.staging.staged(feed, first_day, last_day).where(window) for feed in self.feeds}
+        # The hour before is read too, should the clocks of a server and its collector differ.
+        first = None if lo is None else lo - _dt.timedelta(hours=1)
+        last = None if hi is None else hi + reach
+        staged = {feed: self.staging.staged(feed, first, last).where(window) for feed in self.feeds}
         intervals = I.snapshot_intervals(_run_rows(staged), DEFAULT_AS_OF, (self.width,))
         closing = F.lit(True)
         if lo is not None:
@@ -149,8 +150,8 @@ class IntervalReportStream:
             return self.spark.createDataFrame([], columns(self._schema))
         affected = due.select("server_id", F.explode("starts").alias("interval_start")).distinct().checkpoint()
 
-        # No row lands before its run, which bounds the staged days to read.
-        since = due.agg(F.min(F.array_min("starts"))).first()[0].date()
+        # No row lands before its run, which bounds the staged hours to read.
+        since = _dt.datetime.combine(due.agg(F.min(F.array_min("starts"))).first()[0].date(), _dt.time())
         every = {f: self.staging.staged(f, since, kept=None) for f in self.feeds}
         members = _with_intervals(_run_rows(every).distinct(), self.width).join(affected, R.INTERVAL, "left_semi").select(*C.RUN).distinct()
         samples = of_runs(every, members.checkpoint())

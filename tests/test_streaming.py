@@ -12,6 +12,7 @@ from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
 from fleetpulse.schemas import RUN_FEEDS
 from fleetpulse.streaming.intervals import IntervalReportStream, on_time, start_interval_reports
+from fleetpulse.streaming.staging import Staging, envelope
 from fleetpulse.streaming.watermarked import WatermarkedMemoryReport, watermark_of
 from tests.compare import normalise
 
@@ -117,3 +118,11 @@ def test_repair_brings_the_report_up_to_date(spark):
     assert ends(replaced) == {("a", 20), ("b", 35), ("b", 40)}
     assert normalise(job.output().collect()) == expected and replaced <= expected
     assert job.repair().count() == 0 and normalise(job.output().collect()) == expected
+
+
+def test_a_close_reads_only_its_hours(spark, tmp_path):
+    rows = spark.createDataFrame(made_up_memory(range(0, 240, 30)), schemas.MEMORY_SAMPLES)
+    staging = Staging(spark, str(tmp_path), "received_time")
+    staging.stage(envelope({"memory_samples": rows}, ["received_time"]), 0)
+    read = staging.staged("memory_samples", START + dt.timedelta(hours=1), START + dt.timedelta(hours=2))
+    assert {t.snapshot_time.hour for t in read.collect()} == {11, 12}
