@@ -65,6 +65,8 @@ def snapshot_intervals(
     its partitioning.
     """
     ws = report_widths(widths)
+    # A run has thousands of rows: each is placed in its bucket once.
+    runs = runs.select("server_id", "snapshot_time").distinct()
     t = F.col("snapshot_time")
     w = F.col("report_time_interval_minutes")
     if len(ws) == 1:

@@ -12,6 +12,7 @@ are closed by ``drain``, which computes them from the landed rows the same way.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 from functools import reduce
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import bucket_start, units_since_origin
+from fleetpulse.functions.time import ntz
 from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
 from fleetpulse.operators import reports as R
@@ -87,11 +89,8 @@ class WatermarkedMemoryReport:
         t = F.col("snapshot_time")
         rows = rows.where(arrived_on_time(self.lateness, w)).withColumn("start", bucket_start(t, w))
         own = F.struct(F.col("start").alias("interval_start"), F.lit(True).alias("member"))
-        end_of_previous = F.when(
-            t == F.col("start"),
-            F.struct(F.timestamp_add("MINUTE", F.lit(-w), F.col("start")).alias("interval_start"), F.lit(False).alias("member")),
-        )
-        entries = rows.select("*", F.inline(F.filter(F.array(own, end_of_previous), lambda e: e.isNotNull())))
+        end_of_previous = F.struct(F.timestamp_add("MINUTE", F.lit(-w), F.col("start")).alias("interval_start"), F.lit(False).alias("member"))
+        entries = rows.select("*", F.inline(F.when(t == F.col("start"), F.array(own, end_of_previous)).otherwise(F.array(own))))
         return entries.withColumn("bucket_time", event_time("interval_start")).drop("start")
 
     def run_states(self, feeds: dict[str, DataFrame]) -> DataFrame:
@@ -138,7 +137,7 @@ class WatermarkedMemoryReport:
         ``watermark`` is the query's last event-time watermark as reported in its progress
         (an ISO instant); buckets at or before it were emitted by the stream.
         """
-        rows = _run_rows(feeds).where(arrived_on_time(self.lateness, self.width))
+        rows = _run_rows(_since(feeds, watermark)).where(arrived_on_time(self.lateness, self.width))
         runs = rows.select("server_id", "snapshot_time")
         memory = rows.where("is_memory").select("server_id", "snapshot_time", *MEMORY_COLUMNS).distinct()
         report = self._report(runs, memory, None)
@@ -151,6 +150,15 @@ class WatermarkedMemoryReport:
         return self.output_store.output(MEMORY_REPORT_SCHEMA)
 
 
+def _since(feeds: dict[str, DataFrame], watermark: str | None) -> dict[str, DataFrame]:
+    """The feeds without runs from before ``watermark``: no bucket that starts after it holds one."""
+    if watermark is None:
+        return feeds
+    # Compared as wall clocks, so that scans skip the files and row groups before it.
+    first = _dt.datetime.fromisoformat(watermark).replace(tzinfo=None)
+    return {name: df.where(F.col("snapshot_time") >= ntz(first)) for name, df in feeds.items()}
+
+
 def watermark_of(query: StreamingQuery) -> str | None:
     """The event-time watermark of a query's last micro-batch (None before any)."""
     progress = query.lastProgress or {}
@@ -237,7 +245,7 @@ class WatermarkedCounterReport(WatermarkedMemoryReport):
     def drain(self, feeds: dict[str, DataFrame], watermark: str | None) -> None:
         rows = reduce(
             DataFrame.unionByName,
-            [_counter_entries(name, df).where(arrived_on_time(self.lateness, self.width)) for name, df in feeds.items()],
+            [_counter_entries(name, df).where(arrived_on_time(self.lateness, self.width)) for name, df in _since(feeds, watermark).items()],
         ).distinct()
         report = self._counter_report(rows, None)
         if watermark is not None:

@@ -13,7 +13,7 @@ from fleetpulse.operators import reports as R
 from fleetpulse.schemas import RUN_FEEDS
 from fleetpulse.streaming.intervals import IntervalReportStream, on_time, start_interval_reports
 from fleetpulse.streaming.staging import Staging, envelope
-from fleetpulse.streaming.watermarked import WatermarkedMemoryReport, watermark_of
+from fleetpulse.streaming.watermarked import WatermarkedMemoryReport, _since, watermark_of
 from tests.compare import normalise
 
 START = dt.datetime(2026, 5, 4, 10, 0, 12)
@@ -126,3 +126,9 @@ def test_a_close_reads_only_its_hours(spark, tmp_path):
     staging.stage(envelope({"memory_samples": rows}, ["received_time"]), 0)
     read = staging.staged("memory_samples", START + dt.timedelta(hours=1), START + dt.timedelta(hours=2))
     assert {t.snapshot_time.hour for t in read.collect()} == {11, 12}
+
+
+def test_the_end_of_input_reads_only_open_intervals(spark):
+    rows = spark.createDataFrame(made_up_memory(range(0, 30)), schemas.MEMORY_SAMPLES)
+    left = _since({"memory_samples": rows}, "2026-05-04T10:20:00.000Z")["memory_samples"]
+    assert {r.snapshot_time.minute for r in left.collect()} == set(range(20, 30))
