@@ -128,6 +128,12 @@ def test_a_close_reads_only_its_hours(spark, tmp_path):
     assert {t.snapshot_time.hour for t in read.collect()} == {11, 12}
 
 
+def test_staging_tells_each_feeds_clock(spark, tmp_path):
+    rows = spark.createDataFrame(made_up_memory(range(0, 30)), schemas.MEMORY_SAMPLES)
+    seen = Staging(spark, str(tmp_path), "received_time").stage(envelope({"memory_samples": rows}, ["received_time"]), 0)
+    assert seen == {"memory_samples": START + dt.timedelta(minutes=29, seconds=3)}
+
+
 def test_the_end_of_input_reads_only_open_intervals(spark):
     rows = spark.createDataFrame(made_up_memory(range(0, 30)), schemas.MEMORY_SAMPLES)
     left = _since({"memory_samples": rows}, "2026-05-04T10:20:00.000Z")["memory_samples"]
