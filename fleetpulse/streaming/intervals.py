@@ -28,7 +28,7 @@ from fleetpulse.operators import reports as R
 from fleetpulse.plans.collector import of_runs
 from fleetpulse.plans.landed import DEFAULT_AS_OF
 from fleetpulse.plans.versions import VERSION, current_rows, next_version
-from fleetpulse.schemas import RUN_FEEDS, columns
+from fleetpulse.schemas import FEEDS, RUN_FEEDS, columns
 from fleetpulse.streaming.staging import Staging, envelope, read_feed_stream
 
 LATENESS_MINUTES = 10
@@ -113,6 +113,11 @@ class IntervalReportStream:
         history = C.counter_history(samples["counter_samples"], samples["ring_samples"], self.rules)
         return R.counter_report(R.counter_endpoints(history, intervals, self.rules, self.width), self.width)
 
+    def columns(self, feed: str) -> list[str]:
+        """The columns of ``feed`` that the report needs: of most feeds, only which runs there were."""
+        measured = ("memory_samples",) if self.report == "memory" else ("counter_samples", "ring_samples")
+        return FEEDS[feed].fieldNames() if feed in measured else [*C.RUN, "received_time"]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.staging.process_batch(batch, batch_id, self.close, keep=arrived_on_time(self.lateness, self.width))
 
@@ -154,7 +159,7 @@ class IntervalReportStream:
         since = _dt.datetime.combine(due.agg(F.min(F.array_min("starts"))).first()[0].date(), _dt.time())
         every = {f: self.staging.staged(f, since, kept=None) for f in self.feeds}
         members = _with_intervals(_run_rows(every).distinct(), self.width).join(affected, R.INTERVAL, "left_semi").select(*C.RUN).distinct()
-        samples = of_runs(every, members.checkpoint())
+        samples = of_runs(every, members)
         intervals = I.snapshot_intervals(_run_rows(samples), DEFAULT_AS_OF, (self.width,)).join(affected, R.INTERVAL, "left_semi")
 
         version = next_version(self.staging.noted("replaced", REPLACED_SCHEMA))
@@ -190,7 +195,7 @@ def start_interval_reports(
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream of the six run feeds in ``landing`` feeding ``job``."""
-    streams = {feed: read_feed_stream(job.spark, landing, feed, files_per_trigger) for feed in job.feeds}
+    streams = {feed: read_feed_stream(job.spark, landing, feed, files_per_trigger).select(*job.columns(feed)) for feed in job.feeds}
     writer = envelope(streams, ["snapshot_time", "received_time"]).writeStream.foreachBatch(job.process).option(
         "checkpointLocation", f"{work_folder}/checkpoint"
     )

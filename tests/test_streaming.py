@@ -138,3 +138,9 @@ def test_the_end_of_input_reads_only_open_intervals(spark):
     rows = spark.createDataFrame(made_up_memory(range(0, 30)), schemas.MEMORY_SAMPLES)
     left = _since({"memory_samples": rows}, "2026-05-04T10:20:00.000Z")["memory_samples"]
     assert {r.snapshot_time.minute for r in left.collect()} == set(range(20, 30))
+
+
+def test_an_interval_job_reads_only_what_its_report_needs(spark, tmp_path):
+    job = IntervalReportStream(spark, str(tmp_path), "memory")
+    assert job.columns("wait_samples") == ["server_id", "snapshot_time", "received_time"]
+    assert job.columns("memory_samples") == schemas.MEMORY_SAMPLES.fieldNames()
