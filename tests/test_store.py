@@ -57,3 +57,15 @@ def test_parts_are_told_apart_by_their_rows_alone(spark, some_feeds):
     assert same == normalise(landed_parts(later).collect())
     fewer = {**some_feeds, "wait_samples": some_feeds["wait_samples"].where("wait_time_ms = 0")}
     assert not same & normalise(landed_parts(fewer).collect())
+
+
+def test_new_runs_are_written_without_comparing_stored_keys(spark):
+    store = HistoryStore.new(spark)
+    rows = lambda *minutes: spark.createDataFrame([("a", dt.datetime(2026, 5, 4, 10, m)) for m in minutes], "server_id string, snapshot_time timestamp_ntz")
+    store.append("snapshots", rows(1, 2))
+    fresh = rows(3)
+    dated = fresh.withColumn("snapshot_date", F.to_date("snapshot_time"))
+    assert store.new_rows("snapshots", dated, runs=fresh) is dated
+    known = rows(2, 3)
+    again = known.withColumn("snapshot_date", F.to_date("snapshot_time"))
+    assert [r.snapshot_time.minute for r in store.new_rows("snapshots", again, runs=known).collect()] == [3]
