@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key, padded, unpadded
+from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key, padded, placed, unpadded
 from fleetpulse.operators.collection import NAMES, with_matching_rule
 from fleetpulse.schemas import AVERAGE_NUMERATOR, BASE_COUNTER, BULK_COUNT, POINT_VALUE, RATIO_NUMERATOR
 
@@ -87,7 +87,8 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     t = F.col("snapshot_time")
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
     iv = _intervals_of_width(intervals, width).select(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time")
-    rows = _with_interval_key(unpadded(history, NAMES), width).join(iv, INTERVAL).where((t == first) | (t == last))
+    # Placed here, as Spark would merge partitions by their compressed size, which is far below what they unpack to.
+    rows = placed(_with_interval_key(unpadded(history, NAMES), width), *INTERVAL, finer=4).join(iv, INTERVAL).where((t == first) | (t == last))
     lengths = [f"{c}_length" for c in NAMES]
     at_last = F.struct(*lengths, "cntr_type", "cntr_value")
     at_first = F.struct(*lengths, "cntr_value", "base_cntr_value")

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import boundaries_between, bucket_start, integer_average, logical_disk, ntz
+from fleetpulse.functions import boundaries_between, bucket_start, integer_average, logical_disk, ntz, placed
 from fleetpulse.operators.activity import statement_text
 
 
@@ -78,3 +78,8 @@ def test_statement_outside_bmp(spark):
     # A cut through the surrogate pair drops the half character.
     assert _statement(spark, text, 4, 6)[0] == "y"
     assert _statement(spark, text, 0, 2)[0] == "x"
+
+
+def test_finer_partitions_are_not_merged(spark):
+    rows = placed(spark.range(1000), "id", finer=4)
+    assert rows.rdd.getNumPartitions() == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
