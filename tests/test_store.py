@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.retention import table_violations
 from fleetpulse.plans.collector import COLLECT_FEEDS, landed_parts, store_landing
 from fleetpulse.plans.store import HEADER, HISTORY_TABLES, HistoryStore
 from fleetpulse.schemas import RUN_FEEDS
@@ -69,3 +70,13 @@ def test_new_runs_are_written_without_comparing_stored_keys(spark):
     known = rows(2, 3)
     again = known.withColumn("snapshot_date", F.to_date("snapshot_time"))
     assert [r.snapshot_time.minute for r in store.new_rows("snapshots", again, runs=known).collect()] == [3]
+
+
+def test_broken_rules_are_found_without_shuffling_the_table_for_each(spark):
+    t = dt.datetime(2026, 5, 4, 10)
+    table = spark.createDataFrame([("a", t, 1), ("a", t, 1), ("b", t, 1), (None, t, 2)], "server_id string, snapshot_time timestamp_ntz, k int")
+    found = table_violations(table, ["server_id", "snapshot_time", "k"], table.where("server_id = 'a'"))
+    assert sorted((r.server_id or "", r.violation) for r in found.collect()) == [
+        ("", "missing value"), ("", "no header run"), ("a", "duplicate key"), ("a", "duplicate key"), ("b", "no header run")
+    ]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
