@@ -1,7 +1,7 @@
 """Column expressions shared by the operators: time buckets, integer averages, name keys, text."""
 
 from fleetpulse.functions.aggregates import int_div, integer_average
-from fleetpulse.functions.partitions import computed_keys, placed
+from fleetpulse.functions.partitions import computed_keys, finer_for, placed
 from fleetpulse.functions.text import logical_disk, name_key, padded, unpadded, utf16_slice, utf16_units
 from fleetpulse.functions.time import (
     BUCKET_ORIGIN,
@@ -18,6 +18,7 @@ __all__ = [
     "boundaries_between",
     "bucket_start",
     "computed_keys",
+    "finer_for",
     "int_div",
     "integer_average",
     "logical_disk",

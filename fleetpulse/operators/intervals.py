@@ -11,6 +11,7 @@ yields all intervals.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def report_widths(widths: Iterable[int] = DEFAULT_WIDTHS) -> list[int]:
     return ws[:MAX_WIDTHS]
 
 
+def block_minutes(widths: Iterable[int] = DEFAULT_WIDTHS) -> int:
+    """Minutes, an hour at least, of the shortest block that holds whole intervals of every width."""
+    shared = lcm(*report_widths(widths))
+    return shared * -(-60 // shared)
+
+
 def _width_column(widths: Iterable[int]) -> F.Column:
     # smallint from the start, so the grouping key is the output column itself and joins on it
     # reuse the aggregate's partitioning.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key, padded, placed, unpadded
-from fleetpulse.operators.collection import NAMES, with_matching_rule
+from fleetpulse.operators.collection import BLOCK, INTERVAL_ENDS, NAMES, with_matching_rule
 from fleetpulse.schemas import AVERAGE_NUMERATOR, BASE_COUNTER, BULK_COUNT, POINT_VALUE, RATIO_NUMERATOR
 
 MEMORY_REPORT_NAME = "process memory"
@@ -83,17 +83,24 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     between the two runs. The rule is matched ignoring ``collect``; the exact-instance rule wins.
     Names are compared without trailing spaces, and of several equal ones that with the same
     padding is taken.
+
+    ``history`` may be the whole history or that of these ``intervals`` only (see ``counter_history``),
+    which is in place already; the rows then keep their ``BLOCK``.
     """
     t = F.col("snapshot_time")
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
-    iv = _intervals_of_width(intervals, width).select(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time")
-    # Placed here, as Spark would merge partitions by their compressed size, which is far below what they unpack to.
-    rows = placed(_with_interval_key(unpadded(history, NAMES), width), *INTERVAL, finer=4).join(iv, INTERVAL).where((t == first) | (t == last))
+    if BLOCK[1] in history.columns:
+        rows, place = history, [*BLOCK, "interval_start", "interval_end"]
+    else:
+        iv = _intervals_of_width(intervals, width).select("server_id", *INTERVAL_ENDS)
+        # Placed here, as Spark would merge partitions by their compressed size, which is far below what they unpack to.
+        rows = placed(_with_interval_key(unpadded(history, NAMES), width), *INTERVAL, finer=4).join(iv, INTERVAL).where((t == first) | (t == last))
+        place = [*INTERVAL, "interval_end"]
     lengths = [f"{c}_length" for c in NAMES]
     at_last = F.struct(*lengths, "cntr_type", "cntr_value")
     at_first = F.struct(*lengths, "cntr_value", "base_cntr_value")
     series = (
-        rows.groupBy(*INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", *NAMES)
+        rows.groupBy(*place, "first_snapshot_time", "last_snapshot_time", *NAMES)
         .agg(
             F.collect_list(F.when(t == last, at_last)).alias("at_last"),
             F.collect_list(F.when(t == first, at_first)).alias("at_first"),
@@ -101,7 +108,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         # Names that differ only in padding are rows of their own.
         .select("*", F.explode("at_last").alias("l"))
         .select(
-            *INTERVAL, "interval_end", "first_snapshot_time", "last_snapshot_time", *NAMES,
+            *place, "first_snapshot_time", "last_snapshot_time", *NAMES,
             *(F.col(f"l.{c}").alias(c) for c in lengths),
             F.col("l.cntr_type").alias("cntr_type"),
             F.col("l.cntr_value").alias("v1"),
@@ -112,7 +119,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         .drop("at_first", "_first")
     )
     ruled = with_matching_rule(series, rules, enabled_only=False)
-    same_object = Window.partitionBy(*INTERVAL, "object_name", "instance_name")
+    same_object = Window.partitionBy(*place, "object_name", "instance_name")
     base = F.struct(name_key("counter_name").alias("key"), "object_name_length", "instance_name_length", F.col("v1").alias("v"))
     bases = F.collect_list(F.when(F.col("cntr_type") == BASE_COUNTER, base)).over(same_object)
     base_key = name_key("base_counter_name")
@@ -133,6 +140,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         "b0",
         "b1",
         "dt",
+        *(c for c in place if c == BLOCK[1]),
     )
 
 
@@ -232,20 +240,24 @@ def counter_delta_ratio(endpoints: DataFrame) -> DataFrame:
     return _report_columns(_of_type(endpoints, AVERAGE_NUMERATOR), delta_ratio_value())
 
 
-def counter_report(endpoints: DataFrame, width: int = 5) -> DataFrame:
+def counter_report(endpoints: DataFrame, width: int | None = 5) -> DataFrame:
     """The reported value of every series of the four reportable types, per interval.
 
+    Rows are labelled with ``width``, or with the width of their own interval if it is None.
+
     Base counters and unknown types give no row; identical rows, as overlapping rules
     produce, appear once.
     """
     reportable = endpoints.where(is_batch_response() | F.col("cntr_type").isin(*REPORTED_TYPES))
+    # Equal rows are of one interval, by which the endpoints are placed already.
+    place = [c for c in ("interval_start", BLOCK[1]) if c in endpoints.columns]
+    minutes = F.timestamp_diff("MINUTE", F.col("interval_start"), F.col("report_time")) if width is None else F.lit(width)
     return (
-        # Equal rows are of one interval, by which the endpoints are placed already.
-        _report_columns(reportable, reported_value(), "interval_start")
+        _report_columns(reportable, reported_value(), *place)
         .distinct()
-        .drop("interval_start")
         .withColumn("report_name", F.lit(COUNTER_REPORT_NAME))
-        .withColumn("report_time_interval_minutes", F.lit(width).cast("smallint"))
+        .withColumn("report_time_interval_minutes", minutes.cast("smallint"))
+        .drop(*place)
     )
 
 

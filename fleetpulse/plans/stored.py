@@ -47,7 +47,7 @@ class StoredFleet(LandedFleet):
     def header(self) -> DataFrame:
         return C.snapshot_header(self.run_rows())
 
-    def counter_history(self) -> DataFrame:
+    def counter_history(self, intervals: DataFrame | None = None, block: int = 60) -> DataFrame:
         return self._table("counters")
 
     def process_memory(self) -> DataFrame:

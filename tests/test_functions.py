@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import boundaries_between, bucket_start, integer_average, logical_disk, ntz, placed
+from fleetpulse.functions import boundaries_between, bucket_start, finer_for, integer_average, logical_disk, ntz, partitions, placed
 from fleetpulse.operators.activity import statement_text
 
 
@@ -83,3 +83,10 @@ def test_statement_outside_bmp(spark):
 def test_finer_partitions_are_not_merged(spark):
     rows = placed(spark.range(1000), "id", finer=4)
     assert rows.rdd.getNumPartitions() == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_partitions_grow_with_the_samples(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "PARTITION_ROWS", 10)
+    samples = spark.range(1000)
+    number = placed(samples, "id", finer=finer_for(samples)).rdd.getNumPartitions()
+    assert 1000 / number <= 10

@@ -56,6 +56,14 @@ def test_shuffles_at_scale(spark):
     assert _exchanges_without_broadcast(spark, lambda: landed.memory_report(spark, folder)) == 3
 
 
+def test_counter_samples_are_shuffled_once_for_their_reports(spark):
+    folder = data_dir("sf0.001")
+    for name in ("counter_endpoints",):
+        plan = getattr(landed, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line]
+        assert len(moved) == 1, name
+
+
 def test_the_counter_catalogue_is_broadcast_without_a_probe(spark):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("planning", "planning")
