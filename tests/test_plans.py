@@ -58,7 +58,7 @@ def test_shuffles_at_scale(spark):
 
 def test_counter_samples_are_shuffled_once_for_their_reports(spark):
     folder = data_dir("sf0.001")
-    for name in ("counter_endpoints",):
+    for name in ("counter_endpoints", "counter_report_widths"):
         plan = getattr(landed, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line]
         assert len(moved) == 1, name

@@ -169,3 +169,11 @@ def test_each_width_equals_its_own_report(spark):
         wide = both(spark, folder, (15,))
         assert normalise(wide.collect()) == normalise(rows.where("report_time_interval_minutes = 15").collect())
         assert not wide.isEmpty()
+
+
+def test_widths_without_a_common_day_are_reported_apart(spark):
+    folder = data_dir("sf0.001")
+    both = landed.counter_report_widths(spark, folder, (5, 289))
+    five = landed.counter_report(spark, folder)
+    assert {r[0] for r in both.select("report_time_interval_minutes").distinct().collect()} == {5, 289}
+    assert sorted(both.where("report_time_interval_minutes = 5").select(*five.columns).collect()) == sorted(five.collect())
