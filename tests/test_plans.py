@@ -64,6 +64,12 @@ def test_counter_samples_are_shuffled_once_for_their_reports(spark):
         assert len(moved) == 1, name
 
 
+def test_whole_batch_texts_do_not_reach_the_join(spark):
+    plan = landed.active_requests(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join Inner", 1)
+    assert "sql_text" in below and "sql_text" not in above
+
+
 def test_the_counter_catalogue_is_broadcast_without_a_probe(spark):
     tracker = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("planning", "planning")
