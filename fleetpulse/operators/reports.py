@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import boundaries_between, bucket_start, int_div, integer_average, name_key, padded, placed, unpadded
-from fleetpulse.operators.collection import BLOCK, INTERVAL_ENDS, NAMES, with_matching_rule
+from fleetpulse.operators.collection import INTERVAL_ENDS, NAMES, PLACE, with_matching_rule
 from fleetpulse.schemas import AVERAGE_NUMERATOR, BASE_COUNTER, BULK_COUNT, POINT_VALUE, RATIO_NUMERATOR
 
 MEMORY_REPORT_NAME = "process memory"
@@ -85,12 +85,12 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     padding is taken.
 
     ``history`` may be the whole history or that of these ``intervals`` only (see ``counter_history``),
-    which is in place already; the rows then keep their ``BLOCK``.
+    which is in place already; the rows then keep their ``PLACE``.
     """
     t = F.col("snapshot_time")
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
-    if BLOCK[1] in history.columns:
-        rows, place = history, [*BLOCK, "interval_start", "interval_end"]
+    if PLACE[-1] in history.columns:
+        rows, place = history, PLACE
     else:
         iv = _intervals_of_width(intervals, width).select("server_id", *INTERVAL_ENDS)
         # Placed here, as Spark would merge partitions by their compressed size, which is far below what they unpack to.
@@ -140,7 +140,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         "b0",
         "b1",
         "dt",
-        *(c for c in place if c == BLOCK[1]),
+        *(c for c in place if c == PLACE[-1]),
     )
 
 
@@ -249,8 +249,8 @@ def counter_report(endpoints: DataFrame, width: int | None = 5) -> DataFrame:
     produce, appear once.
     """
     reportable = endpoints.where(is_batch_response() | F.col("cntr_type").isin(*REPORTED_TYPES))
-    # Equal rows are of one interval, by which the endpoints are placed already.
-    place = [c for c in ("interval_start", BLOCK[1]) if c in endpoints.columns]
+    # Equal rows are of one interval and series, by which the endpoints are placed already.
+    place = [c for c in PLACE[1:] if c in endpoints.columns]
     minutes = F.timestamp_diff("MINUTE", F.col("interval_start"), F.col("report_time")) if width is None else F.lit(width)
     return (
         _report_columns(reportable, reported_value(), *place)

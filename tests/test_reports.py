@@ -1,5 +1,6 @@
 """Hand-computed interval, counter-formula and wait-category cases on made-up rows."""
 
+from pyspark.sql import functions as F
 
 from fleetpulse.operators import collection as C
 from fleetpulse.operators import intervals as I
@@ -47,6 +48,20 @@ def _report(spark, rows, catalogue):
     return {r.counter_name: r.cntr_value for r in R.counter_report(endpoints).collect()}, endpoints
 
 
+def test_one_run_of_many_series_is_spread(spark):
+    rows = [("a", t, "SQLServer:Databases", "gauge", f"db{i}", i, POINT_VALUE) for t in (T0, T1) for i in range(400)]
+    # One that differs in a leading space only is reported with the others of its name, once.
+    rows += [("a", t, "SQLServer:Databases", "gauge", " db1", 1, POINT_VALUE) for t in (T0, T1)]
+    raw, catalogue = counters(spark, rows), rules(spark, [("Databases", "<* !_Total>", "gauge", None, True)])
+    empty_ring = spark.createDataFrame([], "server_id string, snapshot_time timestamp_ntz, received_time timestamp_ntz, ring_buffer_type string, timestamp bigint, record string")
+    intervals = I.snapshot_intervals(raw.select("server_id", "snapshot_time"), AS_OF)
+    history = C.counter_history(raw, empty_ring, catalogue, intervals)
+    in_task = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 802 and max(in_task) < 401
+    report = R.counter_report(R.counter_endpoints(history, intervals, catalogue))
+    assert sorted((r.instance_name, r.cntr_value) for r in report.collect()) == sorted((f"db{i}", float(i)) for i in range(400))
+
+
 def test_counter_formulas(spark):
     obj = "SQLServer:Test      "
     rows = [
