@@ -90,7 +90,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
     t = F.col("snapshot_time")
     first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
     if PLACE[-1] in history.columns:
-        rows, place = history, PLACE
+        rows, place = history, [*PLACE, "interval_start", "interval_end"]
     else:
         iv = _intervals_of_width(intervals, width).select("server_id", *INTERVAL_ENDS)
         # Placed here, as Spark would merge partitions by their compressed size, which is far below what they unpack to.
@@ -140,7 +140,7 @@ def counter_endpoints(history: DataFrame, intervals: DataFrame, rules: DataFrame
         "b0",
         "b1",
         "dt",
-        *(c for c in place if c == PLACE[-1]),
+        *(c for c in place if c in PLACE[1:]),
     )
 
 
@@ -250,7 +250,7 @@ def counter_report(endpoints: DataFrame, width: int | None = 5) -> DataFrame:
     """
     reportable = endpoints.where(is_batch_response() | F.col("cntr_type").isin(*REPORTED_TYPES))
     # Equal rows are of one interval and series, by which the endpoints are placed already.
-    place = [c for c in PLACE[1:] if c in endpoints.columns]
+    place = [c for c in ("interval_start", *PLACE[1:]) if c in endpoints.columns]
     minutes = F.timestamp_diff("MINUTE", F.col("interval_start"), F.col("report_time")) if width is None else F.lit(width)
     return (
         _report_columns(reportable, reported_value(), *place)
